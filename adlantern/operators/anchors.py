@@ -183,6 +183,7 @@ def label_anchors(
     block_seconds: int | None = None,
     lookup: DataFrame | None = None,
     lookup_keys: Sequence[str] | None = None,
+    reduced: bool = False,
 ) -> DataFrame:
     """Label every distinct ``(key, time)`` with its anchor.
 
@@ -194,7 +195,8 @@ def label_anchors(
     ``lookup`` optionally attaches per-``lookup_keys`` columns (such as the
     first impression of a user and advertiser) at block level, before the
     blocks are expanded, so a hot key meets the lookup once per block rather
-    than once per row.
+    than once per row. ``reduced=True`` says ``events`` is already the output
+    of :func:`key_times`, so several gaps can share one reduction.
     """
     if gap < 0:
         raise ValueError("gap must be >= 0")
@@ -202,7 +204,8 @@ def label_anchors(
     if width < gap:
         raise ValueError("block_seconds must be at least the gap")
     keys = list(keys)
-    blocks = _blocks(key_times(events, keys, time_col), keys, time_col, width)
+    times = events if reduced else key_times(events, keys, time_col)
+    blocks = _blocks(times, keys, time_col, width)
     incoming = _incoming_anchors(blocks, keys, gap, width)
     folded = join_null_safe(blocks, incoming, [*keys, "_block"], "left")
 

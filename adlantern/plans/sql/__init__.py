@@ -13,19 +13,24 @@ from importlib import resources
 # Placeholders a query file may use, and the gap each one stands for.
 _FRAGMENTS = {"{anchored_60}": ("_60", 60), "{anchored_1d}": ("_1d", 86400)}
 _FRAGMENT_FILE = "anchored_fragment.sql"
+_FEED_FILE = "feed_parse_fragment.sql"
+
+
+def _fragment(folder, name: str) -> str:
+    text = folder.joinpath(name).read_text(encoding="utf-8")
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
 def reference_sql() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""
     folder = resources.files(__name__)
-    fragment = "\n".join(
-        line for line in folder.joinpath(_FRAGMENT_FILE).read_text(encoding="utf-8").splitlines() if not line.startswith("--")
-    )
+    fragment = _fragment(folder, _FRAGMENT_FILE)
+    feed = _fragment(folder, _FEED_FILE)
     out = {}
     for item in folder.iterdir():
-        if not item.name.endswith(".sql") or item.name == _FRAGMENT_FILE:
+        if not item.name.endswith(".sql") or item.name in (_FRAGMENT_FILE, _FEED_FILE):
             continue
-        text = item.read_text(encoding="utf-8")
+        text = item.read_text(encoding="utf-8").replace("{feed_parse}", feed)
         for token, (suffix, gap) in _FRAGMENTS.items():
             text = text.replace(token, fragment.replace("{s}", suffix).replace("{gap}", str(gap)))
         out[item.name[:-4]] = text

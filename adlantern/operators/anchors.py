@@ -16,11 +16,12 @@ How it runs at scale
    integer seconds, so no task ever holds more than one block of one key,
    however hot the key is. Blocks of one key run in parallel.
 3. A block's anchors depend on earlier blocks only if the previous block has
-   a time in its last ``gap`` seconds. Such blocks are rare except for very
-   busy keys. For them, each block is summarised in parallel as a small table
+   a time in its last ``gap`` seconds; the block aggregation finds these links
+   with marker rows. Such blocks are rare except for very busy keys. For them, each block is summarised in parallel as a small table
    "incoming anchor -> last anchor" (at most ``gap + 2`` entries) and the
-   summaries of one key are chained in order. Only these small summaries
-   meet in one task, never the key's rows.
+   summaries of one key are chained in order by a sorted scan whose state
+   is one key and one anchor. Only these small summaries meet in one task,
+   never the key's rows.
 4. Each block is folded in the JVM from its incoming anchor, and every
    distinct time is labelled with the latest anchor at or before it.
 
@@ -35,11 +36,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlantern.functions.keys import join_null_safe
 from adlantern.functions.timeutil import floor_div
 from adlantern.schemas import DEFAULT_GAP_SECONDS, KEY
 
@@ -63,12 +63,37 @@ def key_times(events: DataFrame, keys: Sequence[str] = KEY, time_col: str = "tim
     )
 
 
-def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int) -> DataFrame:
-    point = F.struct(F.col(time_col).alias("t"), F.col("rows").alias("n"))
-    return (
-        times.withColumn("_block", floor_div(time_col, width))
-        .groupBy(*keys, "_block")
-        .agg(F.array_sort(F.collect_list(point)).alias("_pts"))
+def _key_struct(keys: Sequence[str]) -> F.Column:
+    # One non-null column for the key. Struct equality treats two null fields
+    # as equal, so grouping and joining on it is null-safe, and a plain
+    # equi-join on it keeps the hash partitioning of the block aggregation.
+    return F.struct(*[F.col(k) for k in keys]).alias("_k")
+
+
+def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int, gap: int) -> DataFrame:
+    """``(_k, _block)`` rows with the block's sorted ``(t, n)`` points and its link flags.
+
+    ``_dep`` is set when the previous block has a time in its last ``gap``
+    seconds, so an anchor there may suppress times here. Each such time sends
+    a marker row to the next block inside the same aggregation, so no window
+    or join is needed to find the links. ``_tail`` is set when this block has
+    such times itself.
+    """
+    base = times.select(
+        _key_struct(keys), floor_div(time_col, width).alias("_block"), F.col(time_col).alias("_t"), F.col("rows").alias("_n")
+    )
+    point_type = "struct<t:bigint,n:bigint>"
+    next_start = (F.col("_block") + 1) * F.lit(width).cast("long")
+    real = base.select("_k", "_block", F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")).alias("_p"), F.lit(False).alias("_m"))
+    marks = base.where(F.col("_t") + gap >= next_start).select(
+        "_k", (F.col("_block") + 1).alias("_block"), F.lit(None).cast(point_type).alias("_p"), F.lit(True).alias("_m")
+    )
+    grouped = real.unionByName(marks).groupBy("_k", "_block").agg(
+        F.array_sort(F.collect_list("_p")).alias("_pts"), F.bool_or("_m").alias("_dep")
+    )
+    last = F.element_at("_pts", -1)["t"]
+    return grouped.where(F.size("_pts") > 0).withColumn(
+        "_tail", last + gap >= (F.col("_block") + 1) * F.lit(width).cast("long")
     )
 
 
@@ -115,44 +140,49 @@ def _class_tables(frames: Iterator[pd.DataFrame], keys: Sequence[str], gap: int,
         yield pd.DataFrame({**{k: pdf[k] for k in keys}, "_block": pdf["_block"], "_dep": pdf["_dep"], "_lo": los, "_ex": exs})
 
 
-def _chain(pdf: pd.DataFrame, keys: Sequence[str], gap: int) -> pd.DataFrame:
-    """Walk one key's linked blocks in time order, emitting each dependent block's incoming anchor."""
-    pdf = pdf.sort_values("_block")
-    out_block, out_in = [], []
-    anchor = None
-    for block, dep, lo, ex in zip(pdf["_block"], pdf["_dep"], pdf["_lo"], pdf["_ex"]):
-        if not dep:
-            anchor = None
-        elif anchor is not None:
-            out_block.append(int(block))
-            out_in.append(anchor)
-        idx = 0 if anchor is None else bisect_right(list(lo[1:]), anchor + gap)
-        e = int(ex[idx])
-        if e != _PASS:
-            anchor = e
-    n = len(out_block)
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        {**{k: [first[k]] * n for k in keys}, "_block": pd.Series(out_block, dtype="int64"), "_incoming": pd.Series(out_in, dtype="int64")}
-    )
+def _key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple]:
+    cols = [[None if pd.isna(v) else v for v in pdf[k]] for k in keys]
+    return list(zip(*cols))
 
 
-def _incoming_anchors(blocks: DataFrame, keys: Sequence[str], gap: int, width: int) -> DataFrame:
-    """Incoming anchor of every block whose result depends on the block before."""
-    w = Window.partitionBy(*keys).orderBy("_block")
-    start = F.col("_block") * F.lit(width).cast("long")
-    last = F.element_at("_pts", -1)["t"]
-    slim = blocks.select(*keys, "_block", last.alias("_last"))
-    flags = slim.select(
-        *keys,
-        "_block",
-        F.coalesce((F.lag("_block").over(w) == F.col("_block") - 1) & (F.lag("_last").over(w) + gap >= start), F.lit(False)).alias("_dep"),
-        F.coalesce((F.lead("_block").over(w) == F.col("_block") + 1) & (F.col("_last") + gap >= start + width), F.lit(False)).alias("_feeds"),
-    ).where(F.col("_dep") | F.col("_feeds"))
-    linked = join_null_safe(blocks, flags.drop("_feeds"), [*keys, "_block"], "inner").select(
-        *keys, "_block", "_dep", F.transform("_pts", lambda p: p["t"]).alias("_ts")
+def _chain(frames: Iterator[pd.DataFrame], keys: Sequence[str], gap: int) -> Iterator[pd.DataFrame]:
+    """Walk linked blocks in (key, block) order, emitting each dependent block's incoming anchor.
+
+    Rows arrive sorted by key and block; the current key and anchor carry
+    over from one Arrow batch to the next, so the state is one key and one
+    number however many blocks a key has.
+    """
+    current, anchor = object(), None
+    for pdf in frames:
+        out_keys, out_block, out_in = [], [], []
+        for key, block, dep, lo, ex in zip(_key_values(pdf, keys), pdf["_block"], pdf["_dep"], pdf["_lo"], pdf["_ex"]):
+            if key != current or not dep:
+                current, anchor = key, None
+            elif anchor is not None:
+                out_keys.append(key)
+                out_block.append(int(block))
+                out_in.append(anchor)
+            idx = 0 if anchor is None else bisect_right(lo, anchor + gap, 1) - 1
+            e = int(ex[idx])
+            if e != _PASS:
+                anchor = e
+        cols = list(zip(*out_keys)) if out_keys else [[] for _ in keys]
+        yield pd.DataFrame(
+            {
+                **{k: pd.Series(list(c), dtype=object) for k, c in zip(keys, cols)},
+                "_block": pd.Series(out_block, dtype="int64"),
+                "_incoming": pd.Series(out_in, dtype="int64"),
+            }
+        )
+
+
+def _incoming_anchors(blocks: DataFrame, key_fields: list[T.StructField], gap: int, width: int) -> DataFrame:
+    """``(_k, _block, _incoming)`` for every block whose result depends on the block before."""
+    keys = [f.name for f in key_fields]
+    flat = [F.col(f"_k.`{k}`").alias(k) for k in keys]
+    linked = blocks.where(F.col("_dep") | F.col("_tail")).select(
+        *flat, "_block", "_dep", F.transform("_pts", lambda p: p["t"]).alias("_ts")
     )
-    key_fields = [blocks.schema[k] for k in keys]
     summary_schema = T.StructType(
         key_fields
         + [
@@ -162,17 +192,18 @@ def _incoming_anchors(blocks: DataFrame, keys: Sequence[str], gap: int, width: i
             T.StructField("_ex", T.ArrayType(T.LongType(), False)),
         ]
     )
-    key_names = list(keys)
 
     def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _class_tables(frames, key_names, gap, width)
+        return _class_tables(frames, keys, gap, width)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _chain(pdf, key_names, gap)
+    def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _chain(frames, keys, gap)
 
     summaries = linked.mapInPandas(summarise, summary_schema)
     out_schema = T.StructType(key_fields + [T.StructField("_block", T.LongType()), T.StructField("_incoming", T.LongType())])
-    return summaries.groupBy(*keys).applyInPandas(chain, out_schema)
+    ordered = summaries.repartition(*keys).sortWithinPartitions(*keys, "_block")
+    incoming = ordered.mapInPandas(chain, out_schema)
+    return incoming.select(_key_struct(keys), "_block", "_incoming")
 
 
 def label_anchors(
@@ -205,9 +236,10 @@ def label_anchors(
         raise ValueError("block_seconds must be at least the gap")
     keys = list(keys)
     times = events if reduced else key_times(events, keys, time_col)
-    blocks = _blocks(times, keys, time_col, width)
-    incoming = _incoming_anchors(blocks, keys, gap, width)
-    folded = join_null_safe(blocks, incoming, [*keys, "_block"], "left")
+    key_fields = [times.schema[k] for k in keys]
+    blocks = _blocks(times, keys, time_col, width, gap)
+    incoming = _incoming_anchors(blocks, key_fields, gap, width)
+    folded = blocks.join(incoming, ["_k", "_block"], "left")
 
     g = F.lit(int(gap)).cast("long")
     init = F.struct(F.col("_incoming").alias("last"), F.array().cast("array<bigint>").alias("kept"))
@@ -221,13 +253,15 @@ def label_anchors(
     if lookup is not None:
         lk = list(lookup_keys or [])
         extra = [c for c in lookup.columns if c not in lk]
-        folded = join_null_safe(folded, lookup, lk, "left")
+        side = lookup.select(F.struct(*[F.col(k) for k in lk]).alias("_lk"), *extra)
+        folded = folded.withColumn("_lk", F.struct(*[F.col(f"_k.`{k}`").alias(k) for k in lk])).join(side, "_lk", "left")
 
     def label(p):
         anchor = F.aggregate(F.col("_kept"), F.col("_incoming"), lambda acc, a: F.when(a <= p["t"], a).otherwise(acc))
         return F.struct(p["t"].alias(time_col), p["n"].alias("rows"), anchor.alias("anchor"))
 
-    return folded.select(*keys, *extra, F.inline(F.transform("_pts", label))).select(*keys, time_col, "rows", "anchor", *extra)
+    flat = [F.col(f"_k.`{k}`").alias(k) for k in keys]
+    return folded.select(*flat, *extra, F.inline(F.transform("_pts", label))).select(*keys, time_col, "rows", "anchor", *extra)
 
 
 def kept_times(labelled: DataFrame, time_col: str = "timestamp") -> DataFrame:

@@ -1,0 +1,87 @@
+"""Maintained tables: keyed state and outputs rewritten by hash bucket.
+
+Layout of a maintained folder::
+
+    state/<name>/_bucket=B/_batch=N/   rows received in batch N, by key bucket
+    table/_bucket=B/                   current output rows of the keys in bucket B
+
+Writing a batch's rows overwrites exactly the partitions ``(B, N)`` of that
+batch, so running a batch again (after a restart, or a replay) leaves state
+unchanged. Outputs are recomputed for the buckets a batch touched, from the
+whole state of those buckets (partition-pruned reads), and swapped in with
+dynamic partition overwrite: untouched buckets are never read or written.
+
+A bucket whose recomputed output is empty still gets one placeholder row
+(``_row = false``), so stale rows of a bucket are always replaced. Readers go
+through :func:`read_table`, which drops placeholders and helper columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
+    """Stable bucket of a key; nulls hash like any other value."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _dynamic(writer):
+    return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+
+
+def append_state(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int, buckets: int) -> None:
+    """Store a batch's rows under its batch id; idempotent for a repeated batch id."""
+    rows = batch.withColumn("_bucket", bucket_of(keys, buckets)).withColumn("_batch", F.lit(int(batch_id)).cast("long"))
+    _dynamic(rows.write.partitionBy("_bucket", "_batch")).parquet(path)
+
+
+def touched_buckets(batch: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """Bucket ids present in a batch (at most ``buckets`` numbers reach the driver)."""
+    return sorted(r[0] for r in batch.select(bucket_of(keys, buckets).alias("b")).distinct().collect())
+
+
+def read_state(spark: SparkSession, path: str, schema, bucket_ids: Sequence[int]) -> DataFrame:
+    """State rows of the given buckets; partition pruning skips the others."""
+    cols = [f.name for f in schema.fields]
+    try:
+        df = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return df.where(F.col("_bucket").isin(list(bucket_ids))).select(*cols)
+
+
+def rewrite_buckets(
+    spark: SparkSession, result: DataFrame, path: str, keys: Sequence[str] | None, bucket_ids: Sequence[int], buckets: int
+) -> None:
+    """Replace the output of the given buckets with ``result`` (rows of those buckets only).
+
+    With ``keys=None`` the rows already carry their ``_bucket``.
+    """
+    rows = result if keys is None else result.withColumn("_bucket", bucket_of(keys, buckets))
+    rows = rows.withColumn("_row", F.lit(True))
+    data = [f for f in rows.schema.fields if f.name not in ("_bucket", "_row")]
+    holders = spark.createDataFrame([(int(b),) for b in bucket_ids], "_bucket int")
+    blank = holders.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data], "_bucket", F.lit(False).alias("_row"))
+    _dynamic(rows.unionByName(blank).write.partitionBy("_bucket")).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of a maintained output table."""
+    df = spark.read.parquet(path)
+    return df.where(F.col("_row")).drop("_row", "_bucket")
+
+
+def overwrite_small(df: DataFrame, path: str) -> None:
+    """Replace a small derived table (a report) as a whole."""
+    df.write.mode("overwrite").parquet(path)
+
+
+BatchFn = Callable[[DataFrame, int], None]

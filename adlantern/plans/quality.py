@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlantern.operators import arrival as AR
 from adlantern.operators import quality as Q
 from adlantern.session import run_dir
-from adlantern.sources.tables import read_events, read_impressions
+from adlantern.sources.tables import read_events, read_impressions, table_path
 
 
 def _split_and_write(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
@@ -50,3 +51,8 @@ def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     return Q.null_profile(read_events(spark, base), "ad_events").unionByName(
         Q.null_profile(read_impressions(spark, base), "ad_impressions")
     )
+
+
+def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """How late event rows arrive relative to their own time, per advertiser and event hour."""
+    return AR.late_arrival_report(AR.with_arrival_position(spark, table_path(base, "ad_events")))

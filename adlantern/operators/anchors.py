@@ -206,6 +206,51 @@ def _incoming_anchors(blocks: DataFrame, key_fields: list[T.StructField], gap: i
     return incoming.select(_key_struct(keys), "_block", "_incoming")
 
 
+# Up to this gap the block summaries are built with JVM higher-order functions:
+# one fold per possible entry, at most (gap + 1) x block width steps per block.
+# Longer gaps use the vectorised pandas summaries, which cost m log m per block.
+JVM_CHAIN_MAX_GAP = 600
+
+
+def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:
+    """The same result as :func:`_incoming_anchors`, computed without Python workers.
+
+    Per linked block: the possible entries are the times before
+    ``start + gap``; the last anchor for each entry is a scalar fold over the
+    block's times. Per key, the linked blocks' summaries are folded in block
+    order; the fold state is the current anchor.
+    """
+    g = F.lit(int(gap)).cast("long")
+    start = F.col("_block") * F.lit(int(width)).cast("long")
+    ts = F.transform("_pts", lambda p: p["t"])
+    linked = blocks.where(F.col("_dep") | F.col("_tail")).select("_k", "_block", "_dep", ts.alias("_ts"))
+    skippable = F.size(F.filter("_ts", lambda x: x < start + g))
+    bounds = F.least(skippable, F.size("_ts"))
+    entries = F.slice("_ts", 1, F.least(skippable, F.size("_ts") - 1) + 1)
+    exits = F.transform(entries, lambda c: F.aggregate("_ts", c, lambda acc, x: F.when(x > acc + g, x).otherwise(acc)))
+    summary = F.struct(
+        F.col("_block").alias("b"),
+        F.col("_dep").alias("dep"),
+        F.slice("_ts", 1, bounds).alias("lo"),
+        exits.alias("ex"),
+    )
+    per_key = linked.groupBy("_k").agg(F.array_sort(F.collect_list(summary)).alias("_s"))
+    out_type = "array<struct<b:bigint,incoming:bigint>>"
+    init = F.struct(F.lit(None).cast("long").alias("a"), F.array().cast(out_type).alias("out"))
+
+    def step(acc, blk):
+        a = F.when(blk["dep"], acc["a"])
+        emit = F.when(blk["dep"] & a.isNotNull(), F.concat(acc["out"], F.array(F.struct(blk["b"].alias("b"), a.alias("incoming"))))).otherwise(
+            acc["out"]
+        )
+        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= a + g)))
+        found = F.when(idx < F.size(blk["ex"]), F.element_at(blk["ex"], idx + 1))
+        return F.struct(F.coalesce(found, a).alias("a"), emit.alias("out"))
+
+    chained = per_key.select("_k", F.inline(F.aggregate("_s", init, step)["out"]))
+    return chained.select("_k", F.col("b").alias("_block"), F.col("incoming").alias("_incoming"))
+
+
 def label_anchors(
     events: DataFrame,
     gap: int = DEFAULT_GAP_SECONDS,
@@ -215,6 +260,7 @@ def label_anchors(
     lookup: DataFrame | None = None,
     lookup_keys: Sequence[str] | None = None,
     reduced: bool = False,
+    chain: str = "auto",
 ) -> DataFrame:
     """Label every distinct ``(key, time)`` with its anchor.
 
@@ -228,6 +274,8 @@ def label_anchors(
     blocks are expanded, so a hot key meets the lookup once per block rather
     than once per row. ``reduced=True`` says ``events`` is already the output
     of :func:`key_times`, so several gaps can share one reduction.
+    ``chain`` picks how linked blocks are summarised: ``"jvm"``, ``"python"``
+    or ``"auto"`` (JVM up to :data:`JVM_CHAIN_MAX_GAP`).
     """
     if gap < 0:
         raise ValueError("gap must be >= 0")
@@ -238,7 +286,8 @@ def label_anchors(
     times = events if reduced else key_times(events, keys, time_col)
     key_fields = [times.schema[k] for k in keys]
     blocks = _blocks(times, keys, time_col, width, gap)
-    incoming = _incoming_anchors(blocks, key_fields, gap, width)
+    use_jvm = chain == "jvm" or (chain == "auto" and gap <= JVM_CHAIN_MAX_GAP)
+    incoming = _incoming_anchors_jvm(blocks, gap, width) if use_jvm else _incoming_anchors(blocks, key_fields, gap, width)
     folded = blocks.join(incoming, ["_k", "_block"], "left")
 
     g = F.lit(int(gap)).cast("long")

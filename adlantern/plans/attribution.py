@@ -10,6 +10,7 @@ from adlantern.operators import analysis as N
 from adlantern.operators import attribution as A
 from adlantern.operators.reports import attributed_user_keys as _user_keys
 from adlantern.schemas import DEFAULT_GAP_SECONDS, EVENT_COLUMNS, PAIR, REPORT_KEY
+from adlantern.session import materialize
 from adlantern.sources.tables import read_events, read_impressions
 
 
@@ -102,7 +103,7 @@ def approx_time_to_attribution_quantiles(spark: SparkSession, base: str) -> Data
 def impressions_before_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Each attributed event row with the number of ads of that advertiser the user had seen by then."""
     ev, im, ann = _annotated(spark, base)
-    attributed = ann.where(F.col("attributed")).select("user_id", "advertiser_id", "event_type", "timestamp")
+    attributed = materialize(ann.where(F.col("attributed")).select("user_id", "advertiser_id", "event_type", "timestamp"))
     seen = N.impressions_seen(attributed, im)
     return join_null_safe(ev, seen, ["user_id", "advertiser_id", "event_type", "timestamp"], "inner").select(
         *EVENT_COLUMNS, "impressions_seen"

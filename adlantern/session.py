@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For intermediate results that several branches of one job read (the
+    annotated times, for instance): without it each branch would recompute
+    the deduplication, Python stages included. Reliable checkpoints survive
+    lost executors, unlike cached or local-checkpointed data.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

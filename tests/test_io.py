@@ -116,3 +116,20 @@ def test_feed_line_rules(spark):
     }
     summary = {r.path: (r.lines, r.blank, r.loaded, r.rejected) for r in FD.file_summary(df).collect()}
     assert summary == {"events/a.csv": (11, 2, 3, 6), "impressions/b.csv": (2, 0, 1, 1)}
+
+
+def test_feed_load_skips_files_already_loaded(spark):
+    from adlantern.plans.feeds import load_feed_tables, load_manifest
+
+    d = _scratch()
+    # made-up feed lines
+    lines = spark.createDataFrame(
+        [("events/x.csv", 1, "86400,e,1,u,click"), ("impressions/y.csv", 1, "86401,1,2,u"), ("impressions/y.csv", 2, "bad")],
+        "path string, line_no int, line string",
+    )
+    load_feed_tables(lines, d)
+    first = sorted(tuple(r) for r in load_manifest(spark, d).collect())
+    load_feed_tables(lines, d)
+    assert sorted(tuple(r) for r in load_manifest(spark, d).collect()) == first
+    assert spark.read.parquet(f"{d}/quarantine").count() == 1
+    assert [r[2] for r in first] == [1, 1]

@@ -106,3 +106,18 @@ def exposure_flags(events: DataFrame, impressions: DataFrame, gap: int = DEFAULT
         F.lit(1).alias("row_type"), "timestamp", "advertiser_id", "user_id", F.lit("NA").alias("event_type"), F.lit(True).alias("exposed")
     )
     return ev.unionByName(im)
+
+
+def slice_events(events: DataFrame, user_id, advertiser_id, event_type, lo: int, hi: int) -> DataFrame:
+    """Rows of one key strictly between ``lo`` and ``hi`` (both bounds exclusive).
+
+    Plain equality and range predicates, so Parquet scans receive them as
+    pushed filters.
+    """
+    return events.where(
+        (F.col("user_id") == F.lit(user_id))
+        & (F.col("advertiser_id") == F.lit(advertiser_id))
+        & (F.col("event_type") == F.lit(event_type))
+        & (F.col("timestamp") > F.lit(lo))
+        & (F.col("timestamp") < F.lit(hi))
+    )

@@ -119,6 +119,5 @@ def event_slice(spark: SparkSession, base: str, event_type: str = "click", lo: i
         .orderBy(F.col("n").desc(), F.col("advertiser_id").asc()).limit(1).select(F.col("advertiser_id").alias("_a"))
     )
     picked = mine.join(F.broadcast(adv), F.col("advertiser_id") == F.col("_a")).drop("_a")
-    return picked.where(
-        (F.col("event_type") == F.lit(event_type)) & (F.col("timestamp") > F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
-    ).select("timestamp", "event_id", "advertiser_id", "user_id", "event_type")
+    in_range = (F.col("event_type") == F.lit(event_type)) & (F.col("timestamp") > F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+    return picked.where(in_range).select("timestamp", "event_id", "advertiser_id", "user_id", "event_type")

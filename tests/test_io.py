@@ -133,3 +133,11 @@ def test_feed_load_skips_files_already_loaded(spark):
     assert sorted(tuple(r) for r in load_manifest(spark, d).collect()) == first
     assert spark.read.parquet(f"{d}/quarantine").count() == 1
     assert [r[2] for r in first] == [1, 1]
+
+
+def test_short_row_fails_the_read(spark):
+    d = _scratch()
+    with open(f"{d}/events.csv", "w", encoding="utf-8") as fh:
+        fh.write("100,e,1,u,click\n200,e2,1\n")
+    with pytest.raises(Exception):
+        read_events_csv(spark, f"{d}/events.csv").collect()

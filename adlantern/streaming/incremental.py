@@ -7,8 +7,9 @@ Layout of a maintained folder::
 
 Writing a batch's rows overwrites exactly the partitions ``(B, N)`` of that
 batch, so running a batch again (after a restart, or a replay) leaves state
-unchanged. Outputs are recomputed for the buckets a batch touched, from the
-whole state of those buckets (partition-pruned reads), and swapped in with
+unchanged. Outputs are recomputed for the keys a batch touched, from their
+whole history (bucket-pruned reads, then a semi join on the keys), merged
+with the untouched keys' rows of the same buckets, and swapped in with
 dynamic partition overwrite: untouched buckets are never read or written.
 
 A bucket whose recomputed output is empty still gets one placeholder row
@@ -23,6 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlantern.functions.keys import join_null_safe
+
 DEFAULT_BUCKETS = 64
 
 
@@ -73,6 +76,48 @@ def rewrite_buckets(
     _dynamic(rows.unionByName(blank).write.partitionBy("_bucket")).parquet(path)
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def history_of(spark: SparkSession, state: str, schema, keys: Sequence[str], touched: DataFrame, bucket_ids: Sequence[int]) -> DataFrame:
+    """Whole state history of the touched keys only (buckets pruned, then a semi join)."""
+    return join_null_safe(read_state(spark, state, schema, bucket_ids), touched, keys, "left_semi")
+
+
+def replace_keys(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    touched: DataFrame,
+    bucket_ids: Sequence[int],
+    buckets: int,
+) -> None:
+    """Replace the output rows of the touched keys with ``new_rows``; other keys keep theirs.
+
+    The merged content of the touched buckets is written to a staging folder
+    first, because Spark cannot overwrite partitions it is reading; the
+    staged buckets then replace the target's buckets.
+    """
+    staging = f"{path.rstrip('/')}_staging"
+    old = _existing(spark, path)
+    merged = new_rows
+    if old is not None:
+        current = old.where(F.col("_row") & F.col("_bucket").isin(list(bucket_ids))).select(*new_rows.columns)
+        merged = join_null_safe(current, touched, keys, "left_anti").select(*new_rows.columns).unionByName(new_rows)
+    rows = merged.withColumn("_bucket", bucket_of(keys, buckets)).withColumn("_row", F.lit(True))
+    holders = spark.createDataFrame([(int(b),) for b in bucket_ids], "_bucket int")
+    blank = holders.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in new_rows.schema.fields], "_bucket", F.lit(False).alias("_row"))
+    rows.unionByName(blank).write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    _dynamic(spark.read.parquet(staging).write.partitionBy("_bucket")).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of a maintained output table."""
     df = spark.read.parquet(path)

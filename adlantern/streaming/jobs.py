@@ -60,32 +60,33 @@ def _start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, in
     return writer.start()
 
 
-class _Touched:
-    """Store a batch in keyed state and report which buckets it touched."""
+class _Batch:
+    """One micro-batch: stored in keyed state, with the keys and buckets it touched."""
 
-    def __init__(self, state: str, keys, buckets: int):
-        self.state, self.keys, self.buckets = state, list(keys), buckets
+    def __init__(self, batch: DataFrame, batch_id: int, state: str, keys, buckets: int):
+        self.df = batch.persist()
+        I.append_state(self.df, state, list(keys), batch_id, buckets)
+        self.buckets = I.touched_buckets(self.df, list(keys), buckets)
+        self.keys = self.df.select(*keys).distinct()
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> list[int]:
-        batch.persist()
-        try:
-            I.append_state(batch, self.state, self.keys, batch_id, self.buckets)
-            return I.touched_buckets(batch, self.keys, self.buckets)
-        finally:
-            batch.unpersist()
+    def close(self) -> None:
+        self.df.unpersist()
 
 
 def dedup_stream(events: DataFrame, target: str, checkpoint: str, gap: int = DEFAULT_GAP_SECONDS,
                  buckets: int = I.DEFAULT_BUCKETS, available_now: bool = False) -> StreamingQuery:
     """Keep ``target/table`` equal to the anchored deduplication of all events received."""
     spark = events.sparkSession
-    store = _Touched(f"{target}/state/events", PAIR, buckets)
+    state = f"{target}/state/events"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = store(batch, batch_id)
-        if ids:
-            history = I.read_state(spark, store.state, EVENTS, ids)
-            I.rewrite_buckets(spark, A.dedup_events(history, gap), f"{target}/table", PAIR, ids, buckets)
+        b = _Batch(batch, batch_id, state, PAIR, buckets)
+        try:
+            if b.buckets:
+                history = I.history_of(spark, state, EVENTS, PAIR, b.keys, b.buckets)
+                I.replace_keys(spark, A.dedup_events(history, gap), f"{target}/table", PAIR, b.keys, b.buckets, buckets)
+        finally:
+            b.close()
 
     return _start(events.select(*EVENT_COLUMNS), checkpoint, on_batch, available_now)
 
@@ -108,14 +109,14 @@ def attribution_stream(
 ) -> StreamingQuery:
     """Maintain attribution outputs under ``target`` from both log streams.
 
-    ``attributed``: the attributed event rows, rewritten per touched bucket.
-    ``report``, ``hourly``, ``daily``: per-bucket partial counts, rewritten per
-    touched bucket, then summed into a small report table. A (user,
-    advertiser) pair lives in one bucket, so distinct users add up exactly.
+    ``attributed``: the attributed event rows of every (user, advertiser).
+    ``report``, ``hourly``, ``daily``: per-(user, advertiser) partial counts,
+    replaced for the pairs a batch touched, then summed into a small report
+    table; distinct users are counted from the partial rows, which are
+    already one per user within each group.
     """
     spark = events.sparkSession
-    store = _Touched(f"{target}/state/timeline", PAIR, buckets)
-    bucket = I.bucket_of(PAIR, buckets).alias("_bucket")
+    state = f"{target}/state/timeline"
     partials = {
         "report": (REPORT_KEY, None),
         "hourly": (("window_start", *REPORT_KEY), floor_to("timestamp", 3600).alias("window_start")),
@@ -123,29 +124,29 @@ def attribution_stream(
     }
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = store(batch, batch_id)
-        if not ids:
+        b = _Batch(batch, batch_id, state, PAIR, buckets)
+        if not b.buckets:
+            b.close()
             return
-        ev, im = _split(I.read_state(spark, store.state, TIMELINE, ids))
+        ev, im = _split(I.history_of(spark, state, TIMELINE, PAIR, b.keys, b.buckets))
         ann = A.annotate(ev, im, gap).where(F.col("attributed")).persist()
         try:
             if "attributed" in outputs:
                 rows = A.rows_where(ev, ann, F.lit(True))
-                I.rewrite_buckets(spark, rows, f"{target}/attributed", PAIR, ids, buckets)
+                I.replace_keys(spark, rows, f"{target}/attributed", PAIR, b.keys, b.buckets, buckets)
             for name, (group, extra) in partials.items():
                 if name not in outputs:
                     continue
-                base = ann.select("*", bucket) if extra is None else ann.select("*", bucket, extra)
-                part = base.groupBy("_bucket", *group).agg(
-                    F.sum("rows").cast("long").alias("event_count"), count_distinct_with_null("user_id").alias("user_count")
-                )
-                I.rewrite_buckets(spark, part, f"{target}/partial_{name}", None, ids, buckets)
+                base = ann if extra is None else ann.select("*", extra)
+                part = base.groupBy("user_id", *group).agg(F.sum("rows").cast("long").alias("event_count"))
+                I.replace_keys(spark, part, f"{target}/partial_{name}", PAIR, b.keys, b.buckets, buckets)
                 total = I.read_table(spark, f"{target}/partial_{name}").groupBy(*group).agg(
-                    F.sum("event_count").cast("long").alias("event_count"), F.sum("user_count").cast("long").alias("user_count")
+                    F.sum("event_count").cast("long").alias("event_count"), count_distinct_with_null("user_id").alias("user_count")
                 )
                 I.overwrite_small(total, f"{target}/{name}")
         finally:
             ann.unpersist()
+            b.close()
 
     return _start(tagged(events, impressions), checkpoint, on_batch, available_now)
 
@@ -154,18 +155,21 @@ def first_impressions_stream(impressions: DataFrame, target: str, checkpoint: st
                              buckets: int = I.DEFAULT_BUCKETS, available_now: bool = False) -> StreamingQuery:
     """Upsert each user's first impression per advertiser into ``target/table``."""
     spark = impressions.sparkSession
-    store = _Touched(f"{target}/state/impressions", PAIR, buckets)
+    state = f"{target}/state/impressions"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ids = store(batch, batch_id)
-        if ids:
-            history = I.read_state(spark, store.state, IMPRESSIONS, ids)
-            agg = history.groupBy(*PAIR).agg(
-                F.min("timestamp").alias("first_ts"),
-                F.bool_or(F.col("timestamp").isNull()).alias("untimed"),
-                F.count(F.lit(1)).alias("impressions"),
-            )
-            I.rewrite_buckets(spark, agg, f"{target}/table", PAIR, ids, buckets)
+        b = _Batch(batch, batch_id, state, PAIR, buckets)
+        try:
+            if b.buckets:
+                history = I.history_of(spark, state, IMPRESSIONS, PAIR, b.keys, b.buckets)
+                agg = history.groupBy(*PAIR).agg(
+                    F.min("timestamp").alias("first_ts"),
+                    F.bool_or(F.col("timestamp").isNull()).alias("untimed"),
+                    F.count(F.lit(1)).alias("impressions"),
+                )
+                I.replace_keys(spark, agg, f"{target}/table", PAIR, b.keys, b.buckets, buckets)
+        finally:
+            b.close()
 
     return _start(impressions.select(*IMPRESSION_COLUMNS), checkpoint, on_batch, available_now)
 

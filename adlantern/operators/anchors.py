@@ -17,11 +17,14 @@ How it runs at scale
    however hot the key is. Blocks of one key run in parallel.
 3. A block's anchors depend on earlier blocks only if the previous block has
    a time in its last ``gap`` seconds; the block aggregation finds these links
-   with marker rows. Such blocks are rare except for very busy keys. For them, each block is summarised in parallel as a small table
-   "incoming anchor -> last anchor" (at most ``gap + 2`` entries) and the
-   summaries of one key are chained in order by a sorted scan whose state
-   is one key and one anchor. Only these small summaries meet in one task,
-   never the key's rows.
+   with marker rows. Such blocks are rare except for very busy keys. For
+   them, each block is summarised in parallel as a small table "incoming
+   anchor -> last anchor" (at most ``gap + 2`` entries), and the summaries of
+   one key are chained in block order with one anchor of state. For short
+   gaps both steps are JVM higher-order functions; for long gaps the
+   summaries are vectorised pandas code and the chain is a sorted scan.
+   Only these summaries (their number grows with the key's time span, not
+   its rows) meet in one task, never the key's rows.
 4. Each block is folded in the JVM from its incoming anchor, and every
    distinct time is labelled with the latest anchor at or before it.
 

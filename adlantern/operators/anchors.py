@@ -210,9 +210,10 @@ def _incoming_anchors(blocks: DataFrame, key_fields: list[T.StructField], gap: i
 
 
 # Up to this gap the block summaries are built with JVM higher-order functions:
-# one fold per possible entry, at most (gap + 1) x block width steps per block.
-# Longer gaps use the vectorised pandas summaries, which cost m log m per block.
-JVM_CHAIN_MAX_GAP = 600
+# one fold per possible entry, at most (gap + 1) x block width steps per block,
+# and no Python workers. Longer gaps use the vectorised pandas summaries, which
+# cost m log m per block and win on dense keys.
+JVM_CHAIN_MAX_GAP = 120
 
 
 def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from adlantern.functions.timeutil import floor_to
 from adlantern.schemas import EVENTS
-from adlantern.sources.tables import table_path
 
 LATE_AFTER_SECONDS = 3600
 

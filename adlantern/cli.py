@@ -26,8 +26,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--debug", action="store_true", help="print the stage row counts")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("adlantern").getOrCreate()
-    report = run_attribution_job(spark, args.events, args.impressions, args.events_out, args.users_out, run_dir(spark, "job"), args.gap)
+    work = run_dir(spark, "job")
+    report = run_attribution_job(spark, args.events, args.impressions, args.events_out, args.users_out, work, args.gap, args.debug)
     if args.debug:
+        spark.read.parquet(f"{work}/stage_counts").show(truncate=False)
         report.show(20, truncate=False)
 
 

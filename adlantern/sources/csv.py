@@ -29,28 +29,33 @@ _EXACT_TEXT = {
 _READ_NULL_MARKER = "\u0000"
 
 
+def _reader(spark: SparkSession, mode: str):
+    # An empty field is null, a quoted "" is an empty string.
+    return spark.read.options(**_EXACT_TEXT).option("nullValue", _READ_NULL_MARKER).option("header", "false").option("mode", mode)
+
+
 def read_events_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Headerless ``timestamp,event_id,advertiser_id,user_id,event_type`` files.
 
     ``FAILFAST`` raises on a malformed row when the columns are read;
     ``PERMISSIVE`` turns bad fields into nulls; ``DROPMALFORMED`` skips rows.
     """
-    return spark.read.options(**_EXACT_TEXT).schema(EVENTS).option("header", "false").option("mode", mode).csv(path)
+    return _reader(spark, mode).schema(EVENTS).csv(path)
 
 
 def read_impressions_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Headerless ``timestamp,advertiser_id,creative_id,user_id`` files."""
-    return spark.read.options(**_EXACT_TEXT).schema(IMPRESSIONS).option("header", "false").option("mode", mode).csv(path)
+    return _reader(spark, mode).schema(IMPRESSIONS).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder with a header.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
+    """Write ``df`` as a CSV folder, with a header unless ``header`` is false.
 
     ``overwrite`` replaces earlier output; Spark's commit protocol only
     publishes files of a finished job, so a rerun after a failed one leaves
     nothing of the failed run. Errors propagate to the caller.
     """
-    df.write.mode(mode).options(**_EXACT_TEXT).option("header", "true").csv(path)
+    df.write.mode(mode).options(**_EXACT_TEXT).option("header", str(header).lower()).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "overwrite") -> None:

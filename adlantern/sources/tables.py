@@ -17,6 +17,17 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Name columns by position and cast them to the schema's types, as for a headerless source.
+
+    The frame must have exactly as many columns as the schema.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}")
+    named = df.toDF(*[f.name for f in schema.fields])
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

@@ -141,3 +141,13 @@ def test_short_row_fails_the_read(spark):
         fh.write("100,e,1,u,click\n200,e2,1\n")
     with pytest.raises(Exception):
         read_events_csv(spark, f"{d}/events.csv").collect()
+
+
+def test_command_line_job_with_stage_counts(spark):
+    from adlantern.cli import main
+
+    d = _scratch()
+    _write_lines(f"{d}/events.csv", SET_C_EVENTS)
+    _write_lines(f"{d}/impressions.csv", SET_C_IMPRESSIONS)
+    main([f"{d}/events.csv", f"{d}/impressions.csv", f"{d}/ev", f"{d}/us", "--debug"])
+    assert {tuple(r) for r in read_report_csv(spark, f"{d}/us", REPORT).collect()} == {(7, "click", 2), (7, "purchase", 1), (8, "visit", 1)}

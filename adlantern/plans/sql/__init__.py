@@ -21,7 +21,7 @@ def _fragment(folder, name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to a complete DuckDB statement."""
     folder = resources.files(__name__)
     fragment = _fragment(folder, _FRAGMENT_FILE)

@@ -1,4 +1,4 @@
-"""Run a plan and its DuckDB reference statement on the same tables and compare rows as multisets."""
+"""Run a plan and its DuckDB statement of the expected result on the same tables and compare rows as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the rules, used as references in tests."""
+"""Plain-Python statements of the rules, used as models in tests."""
 
 from __future__ import annotations
 

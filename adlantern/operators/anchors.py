@@ -87,13 +87,19 @@ def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int, ga
     )
     point_type = "struct<t:bigint,n:bigint>"
     next_start = (F.col("_block") + 1) * F.lit(width).cast("long")
-    real = base.select("_k", "_block", F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")).alias("_p"), F.lit(False).alias("_m"))
-    marks = base.where(F.col("_t") + gap >= next_start).select(
-        "_k", (F.col("_block") + 1).alias("_block"), F.lit(None).cast(point_type).alias("_p"), F.lit(True).alias("_m")
+    # Each time yields its own point and, when it lies in the block's last
+    # ``gap`` seconds, a marker for the next block: one pass over the input.
+    point = F.struct(
+        F.col("_block").alias("b"), F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")).alias("p"), F.lit(False).alias("m")
     )
-    grouped = real.unionByName(marks).groupBy("_k", "_block").agg(
-        F.array_sort(F.collect_list("_p")).alias("_pts"), F.bool_or("_m").alias("_dep")
+    marker = F.when(
+        F.col("_t") + gap >= next_start,
+        F.struct((F.col("_block") + 1).alias("b"), F.lit(None).cast(point_type).alias("p"), F.lit(True).alias("m")),
     )
+    entries = base.select("_k", F.explode(F.array(point, marker)).alias("_e")).where(F.col("_e").isNotNull())
+    grouped = entries.select("_k", F.col("_e.b").alias("_block"), F.col("_e.p").alias("_p"), F.col("_e.m").alias("_m")).groupBy(
+        "_k", "_block"
+    ).agg(F.array_sort(F.collect_list("_p")).alias("_pts"), F.bool_or("_m").alias("_dep"))
     last = F.element_at("_pts", -1)["t"]
     return grouped.where(F.size("_pts") > 0).withColumn(
         "_tail", last + gap >= (F.col("_block") + 1) * F.lit(width).cast("long")
@@ -292,7 +298,11 @@ def label_anchors(
     blocks = _blocks(times, keys, time_col, width, gap)
     use_jvm = chain == "jvm" or (chain == "auto" and gap <= JVM_CHAIN_MAX_GAP)
     incoming = _incoming_anchors_jvm(blocks, gap, width) if use_jvm else _incoming_anchors(blocks, key_fields, gap, width)
-    folded = blocks.join(incoming, ["_k", "_block"], "left")
+    # Incoming anchors exist only for dependent blocks; reading ``_dep`` here also
+    # keeps both branches' block aggregates identical, so their shuffle is reused.
+    folded = blocks.join(incoming, ["_k", "_block"], "left").withColumn(
+        "_incoming", F.when(F.col("_dep"), F.col("_incoming"))
+    )
 
     g = F.lit(int(gap)).cast("long")
     init = F.struct(F.col("_incoming").alias("last"), F.array().cast("array<bigint>").alias("kept"))

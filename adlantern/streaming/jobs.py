@@ -208,7 +208,8 @@ def read_feed_files(spark: SparkSession, landing: str, file_id: Callable[[Column
     files = spark.readStream.option("recursiveFileLookup", "true").text(landing, wholetext=True)
     full = F.col("_metadata.file_path")
     root = re.escape(landing.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    path = file_id(full) if file_id else F.regexp_extract(full, "^.*?" + root + "/(.*)$", 1)
+    # file paths arrive as URIs: cut the landing folder and undo the URI escaping
+    path = file_id(full) if file_id else F.url_decode(F.regexp_extract(full, "^.*?" + root + "/(.*)$", 1))
     lines = files.select(path.alias("path"), F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"), F.col("value"))
     last = F.size(F.split(F.col("value"), "\n", -1)) - 1
     ends_with_newline = F.col("value").endswith("\n")

@@ -151,3 +151,24 @@ def test_command_line_job_with_stage_counts(spark):
     _write_lines(f"{d}/impressions.csv", SET_C_IMPRESSIONS)
     main([f"{d}/events.csv", f"{d}/impressions.csv", f"{d}/ev", f"{d}/us", "--debug"])
     assert {tuple(r) for r in read_report_csv(spark, f"{d}/us", REPORT).collect()} == {(7, "click", 2), (7, "purchase", 1), (8, "visit", 1)}
+
+
+def test_empty_report_exports_one_file_with_only_a_header(spark):
+    d = _scratch()
+    write_single_csv(spark.createDataFrame([], REPORT), f"{d}/one", ["advertiser_id", "event_type"])
+    parts = glob.glob(f"{d}/one/part-*")
+    assert len(parts) == 1
+    assert open(parts[0], encoding="utf-8").read().splitlines() == ["advertiser_id,event_type,count"]
+    assert read_report_csv(spark, f"{d}/one", REPORT).count() == 0
+
+
+def test_bind_by_position_names_and_types_columns(spark):
+    from adlantern.schemas import IMPRESSIONS
+    from adlantern.sources.tables import bind_by_position
+
+    raw = spark.createDataFrame([("100", "7", None, "u1")], "_c0 string, _c1 string, _c2 string, _c3 string")
+    bound = bind_by_position(raw, IMPRESSIONS)
+    assert bound.schema == IMPRESSIONS
+    assert [tuple(r) for r in bound.collect()] == [(100, 7, None, "u1")]
+    with pytest.raises(ValueError):
+        bind_by_position(raw.drop("_c3"), IMPRESSIONS)

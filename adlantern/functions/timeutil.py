@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 
 def floor_div(col: str, width: int) -> Column:
-    """``floor(col / width)`` computed exactly on 64-bit integers."""
-    return F.expr(f"(`{col}` - pmod(`{col}`, CAST({int(width)} AS BIGINT))) div CAST({int(width)} AS BIGINT)")
+    """``floor(col / width)`` computed exactly on 64-bit integers, for any value without overflow."""
+    w = f"CAST({int(width)} AS BIGINT)"
+    return F.expr(f"(`{col}` div {w}) - CASE WHEN `{col}` % {w} < 0 THEN 1 ELSE 0 END")
+
+
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of a calendar date.
+_FIRST_DAY, _LAST_DAY = -719162, 2932896
+_LONG_MAX = 9223372036854775807
 
 
 def utc_day(col: str) -> Column:
-    """UTC calendar date of a Unix-seconds column (null stays null)."""
-    return F.date_from_unix_date(floor_div(col, 86400).cast("int"))
+    """UTC calendar date of a Unix-seconds column; null for null or for times outside years 1-9999."""
+    days = floor_div(col, 86400)
+    return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int")))
+
+
+def plus(a: Column, b: Column) -> Column:
+    """``a + b`` for a non-negative ``b``, saturating at the largest 64-bit value instead of overflowing.
+
+    Times may be any 64-bit value; "more than ``gap`` after" an anchor near the
+    top of the range then correctly matches nothing.
+    """
+    return F.coalesce(F.try_add(a, b), F.lit(_LONG_MAX).cast("long"))
 
 
 def floor_to(col: str, width: int) -> Column:
-    """``col`` rounded down to a multiple of ``width`` seconds."""
-    return floor_div(col, width) * F.lit(int(width)).cast("long")
+    """``col`` rounded down to a multiple of ``width`` seconds (the smallest 64-bit value if that is below it)."""
+    return F.coalesce(F.try_multiply(floor_div(col, width), F.lit(int(width)).cast("long")), F.lit(-_LONG_MAX - 1).cast("long"))

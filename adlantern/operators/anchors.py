@@ -43,13 +43,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlantern.functions.timeutil import floor_div
+from adlantern.functions.timeutil import floor_div, floor_to, plus
 from adlantern.schemas import DEFAULT_GAP_SECONDS, KEY
 
 # Sentinels inside the block summaries passed between the two Python steps:
 # a lower bound of minus infinity, and "no anchor in this block".
 _MINUS_INF = np.iinfo(np.int64).min
 _PASS = np.iinfo(np.int64).min
+_MAX = int(np.iinfo(np.int64).max)
+_MIN = int(np.iinfo(np.int64).min)
+
+
+def _plus(values, gap: int):
+    """``values + gap`` kept within 64 bits (numpy would wrap around)."""
+    if isinstance(values, np.ndarray):
+        return np.where(values > _MAX - gap, _MAX, values + gap)
+    return min(max(int(values) + gap, _MIN), _MAX)
 
 
 def default_block_seconds(gap: int) -> int:
@@ -73,6 +82,11 @@ def _key_struct(keys: Sequence[str]) -> F.Column:
     return F.struct(*[F.col(k) for k in keys]).alias("_k")
 
 
+def _block_start(width: int) -> F.Column:
+    # First second of block ``_block``, saturating at the smallest 64-bit value.
+    return F.coalesce(F.try_multiply(F.col("_block"), F.lit(width).cast("long")), F.lit(_MIN).cast("long"))
+
+
 def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int, gap: int) -> DataFrame:
     """``(_k, _block)`` rows with the block's sorted ``(t, n)`` points and its link flags.
 
@@ -86,14 +100,15 @@ def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int, ga
         _key_struct(keys), floor_div(time_col, width).alias("_block"), F.col(time_col).alias("_t"), F.col("rows").alias("_n")
     )
     point_type = "struct<t:bigint,n:bigint>"
-    next_start = (F.col("_block") + 1) * F.lit(width).cast("long")
+    w = F.lit(width).cast("long")
+    next_start = plus(floor_to("_t", width), w)
     # Each time yields its own point and, when it lies in the block's last
     # ``gap`` seconds, a marker for the next block: one pass over the input.
     point = F.struct(
         F.col("_block").alias("b"), F.struct(F.col("_t").alias("t"), F.col("_n").alias("n")).alias("p"), F.lit(False).alias("m")
     )
     marker = F.when(
-        F.col("_t") + gap >= next_start,
+        plus(F.col("_t"), F.lit(gap).cast("long")) >= next_start,
         F.struct((F.col("_block") + 1).alias("b"), F.lit(None).cast(point_type).alias("p"), F.lit(True).alias("m")),
     )
     entries = base.select("_k", F.explode(F.array(point, marker)).alias("_e")).where(F.col("_e").isNotNull())
@@ -102,7 +117,7 @@ def _blocks(times: DataFrame, keys: Sequence[str], time_col: str, width: int, ga
     ).agg(F.array_sort(F.collect_list("_p")).alias("_pts"), F.bool_or("_m").alias("_dep"))
     last = F.element_at("_pts", -1)["t"]
     return grouped.where(F.size("_pts") > 0).withColumn(
-        "_tail", last + gap >= (F.col("_block") + 1) * F.lit(width).cast("long")
+        "_tail", plus(last, F.lit(gap).cast("long")) >= plus(_block_start(width), w)
     )
 
 
@@ -118,7 +133,7 @@ def _class_table(ts: np.ndarray, start: int, gap: int) -> tuple[list[int], list[
     """
     t = np.asarray(ts, dtype=np.int64)
     m = len(t)
-    succ = np.searchsorted(t, t + gap, side="right")
+    succ = np.searchsorted(t, _plus(t, gap), side="right")
     hop = np.where(succ < m, succ, np.arange(m))
     while True:  # pointer doubling: every chain ends at its block-local last anchor
         nxt = hop[hop]
@@ -126,7 +141,7 @@ def _class_table(ts: np.ndarray, start: int, gap: int) -> tuple[list[int], list[
             break
         hop = nxt
     last = t[hop]
-    skippable = int(np.searchsorted(t, start + gap, side="left"))
+    skippable = int(np.searchsorted(t, _plus(start, gap), side="left"))
     lo, ex = [int(_MINUS_INF)], [int(last[0])]
     for j in range(1, min(skippable, m - 1) + 1):
         e = int(last[j])
@@ -171,7 +186,7 @@ def _chain(frames: Iterator[pd.DataFrame], keys: Sequence[str], gap: int) -> Ite
                 out_keys.append(key)
                 out_block.append(int(block))
                 out_in.append(anchor)
-            idx = 0 if anchor is None else bisect_right(lo, anchor + gap, 1) - 1
+            idx = 0 if anchor is None else bisect_right(lo, _plus(anchor, gap), 1) - 1
             e = int(ex[idx])
             if e != _PASS:
                 anchor = e
@@ -231,13 +246,13 @@ def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:
     order; the fold state is the current anchor.
     """
     g = F.lit(int(gap)).cast("long")
-    start = F.col("_block") * F.lit(int(width)).cast("long")
+    start = _block_start(width)
     ts = F.transform("_pts", lambda p: p["t"])
     linked = blocks.where(F.col("_dep") | F.col("_tail")).select("_k", "_block", "_dep", ts.alias("_ts"))
-    skippable = F.size(F.filter("_ts", lambda x: x < start + g))
+    skippable = F.size(F.filter("_ts", lambda x: x < plus(start, g)))
     bounds = F.least(skippable, F.size("_ts"))
     entries = F.slice("_ts", 1, F.least(skippable, F.size("_ts") - 1) + 1)
-    exits = F.transform(entries, lambda c: F.aggregate("_ts", c, lambda acc, x: F.when(x > acc + g, x).otherwise(acc)))
+    exits = F.transform(entries, lambda c: F.aggregate("_ts", c, lambda acc, x: F.when(x > plus(acc, g), x).otherwise(acc)))
     summary = F.struct(
         F.col("_block").alias("b"),
         F.col("_dep").alias("dep"),
@@ -253,7 +268,7 @@ def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:
         emit = F.when(blk["dep"] & a.isNotNull(), F.concat(acc["out"], F.array(F.struct(blk["b"].alias("b"), a.alias("incoming"))))).otherwise(
             acc["out"]
         )
-        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= a + g)))
+        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= plus(a, g))))
         found = F.when(idx < F.size(blk["ex"]), F.element_at(blk["ex"], idx + 1))
         return F.struct(F.coalesce(found, a).alias("a"), emit.alias("out"))
 
@@ -308,7 +323,7 @@ def label_anchors(
     init = F.struct(F.col("_incoming").alias("last"), F.array().cast("array<bigint>").alias("kept"))
 
     def step(acc, p):
-        take = acc["last"].isNull() | ((p["t"] - acc["last"]) > g)
+        take = acc["last"].isNull() | (p["t"] > plus(acc["last"], g))
         return F.when(take, F.struct(p["t"].alias("last"), F.concat(acc["kept"], F.array(p["t"])).alias("kept"))).otherwise(acc)
 
     folded = folded.withColumn("_kept", F.aggregate("_pts", init, step)["kept"])

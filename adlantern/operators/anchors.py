@@ -261,18 +261,45 @@ def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:
     )
     per_key = linked.groupBy("_k").agg(F.array_sort(F.collect_list(summary)).alias("_s"))
     out_type = "array<struct<b:bigint,incoming:bigint>>"
-    init = F.struct(F.lit(None).cast("long").alias("a"), F.array().cast(out_type).alias("out"))
+
+    def after(a_prev, blk):
+        # The anchor after a block, given the anchor before it.
+        a = F.when(blk["dep"], a_prev)
+        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= plus(a, g))))
+        found = F.when(idx < F.size(blk["ex"]), F.element_at(blk["ex"], idx + 1))
+        return F.coalesce(found, a)
 
     def step(acc, blk):
         a = F.when(blk["dep"], acc["a"])
         emit = F.when(blk["dep"] & a.isNotNull(), F.concat(acc["out"], F.array(F.struct(blk["b"].alias("b"), a.alias("incoming"))))).otherwise(
             acc["out"]
         )
-        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= plus(a, g))))
-        found = F.when(idx < F.size(blk["ex"]), F.element_at(blk["ex"], idx + 1))
-        return F.struct(F.coalesce(found, a).alias("a"), emit.alias("out"))
-
-    chained = per_key.select("_k", F.inline(F.aggregate("_s", init, step)["out"]))
+        return F.struct(after(acc["a"], blk).alias("a"), emit.alias("out"))
+
+    # Square-root decomposition keeps the per-key fold near linear: the key's
+    # blocks are cut into chunks of about sqrt(n); one pass carries the anchor
+    # across whole chunks, recording each chunk's entry anchor, and a second
+    # pass folds every chunk from its entry anchor, emitting incoming anchors.
+    chunk = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size("_s"))).cast("int"))
+    staged = per_key.select("_k", "_s", chunk.alias("_c")).withColumn(
+        "_starts", F.sequence(F.lit(0), F.size("_s") - 1, F.col("_c"))
+    )
+    entry_init = F.struct(F.lit(None).cast("long").alias("a"), F.array().cast("array<bigint>").alias("e"))
+    entries_col = F.aggregate(
+        "_starts",
+        entry_init,
+        lambda acc, st: F.struct(
+            F.aggregate(F.slice("_s", st + 1, F.col("_c")), acc["a"], after).alias("a"),
+            F.concat(acc["e"], F.array(acc["a"])).alias("e"),
+        ),
+    )["e"]
+    staged = staged.withColumn("_entry", entries_col)
+
+    def chunk_out(st, i):
+        init = F.struct(F.element_at("_entry", i + 1).alias("a"), F.array().cast(out_type).alias("out"))
+        return F.aggregate(F.slice("_s", st + 1, F.col("_c")), init, step)["out"]
+
+    chained = staged.select("_k", F.inline(F.flatten(F.transform("_starts", chunk_out))))
     return chained.select("_k", F.col("b").alias("_block"), F.col("incoming").alias("_incoming"))
 
 

@@ -11,7 +11,14 @@ from importlib import resources
 
 
 # Placeholders a query file may use, and the gap each one stands for.
-_FRAGMENTS = {"{anchored_60}": ("_60", 60), "{anchored_1d}": ("_1d", 86400)}
+_FRAGMENTS = {
+    "{anchored_0}": ("_0", 0),
+    "{anchored_30}": ("_30", 30),
+    "{anchored_60}": ("_60", 60),
+    "{anchored_300}": ("_300", 300),
+    "{anchored_3600}": ("_3600", 3600),
+    "{anchored_1d}": ("_1d", 86400),
+}
 _FRAGMENT_FILE = "anchored_fragment.sql"
 _FEED_FILE = "feed_parse_fragment.sql"
 

@@ -29,6 +29,7 @@ from functools import cache, lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -211,7 +212,7 @@ def decoder(path: str) -> Decoder:
 def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about so many characters, one row at least."""
     start, held = 0, 0
-    for n, size in enumerate(pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_pylist()):
+    for n, size in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
         if held and held + size > chars:
             yield start, n - start
             start, held = n, 0

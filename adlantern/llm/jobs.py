@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlantern.llm import bpe, mixing, sharding, token_counts, url_rules
+from adlantern.llm import bpe, minhash, mixing, sharding, token_counts, url_rules
 from adlantern.llm.words import byte_count, word_count
 from adlantern.session import materialize
 from adlantern.sources.tables import table_path
@@ -78,3 +78,8 @@ def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base)
     counted = docs.select("doc_id", byte_count("text").alias("n_bytes"), token_counts.token_count("text", vocabulary("byte_bpe_50k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by shingles of four words, and the one to keep."""
+    return minhash.near_duplicates(documents(spark, base), words=4)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlantern.llm import bpe, minhash, mixing, sharding, token_counts, url_rules
+from adlantern.llm import bpe, embeddings, minhash, mixing, sharding, substrings, token_counts, url_rules
 from adlantern.llm.words import byte_count, word_count
 from adlantern.session import materialize
 from adlantern.sources.tables import table_path
@@ -83,3 +83,21 @@ def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shingles of four words, and the one to keep."""
     return minhash.near_duplicates(documents(spark, base), words=4)
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
+    cut = substrings.remove_repeats(documents(spark, base), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to within its label, and the one to keep."""
+    return embeddings.near_duplicates(spark.read.parquet(table_path(base, "embeddings")))

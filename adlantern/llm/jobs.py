@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlantern.llm import bpe, embeddings, minhash, mixing, sharding, substrings, token_counts, url_rules
+from adlantern.llm import bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
 from adlantern.llm.words import byte_count, word_count
 from adlantern.session import materialize
 from adlantern.sources.tables import table_path
@@ -18,6 +23,8 @@ SHARD_BYTES = 64 << 20
 SOURCE_WEIGHTS = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 # Which crawled hosts and paths to keep.
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+# Score from which a document counts as good.
+GOOD_QUALITY = 0.7
 # Longest text, in tokens, that a model takes at once.
 TOKEN_LIMIT = 512
 
@@ -101,3 +108,57 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each embedding belongs to within its label, and the one to keep."""
     return embeddings.near_duplicates(spark.read.parquet(table_path(base, "embeddings")))
+
+
+def score_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of each document. A quarter of the documents never trains the model, to measure it."""
+    docs = documents(spark, base).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(table_path(base, "labels")).where(~held_out).select("doc_id", "quality")
+    scored = quality.score(docs, quality.fit(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How far fingerprints tell a half-replaced text from its original and from the next document."""
+    docs = documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    # Ranges of ids, about as many as there are ids in each, so that neighbours meet in one task.
+    width = max(1, ((high or 0) - (low or 0) + 1) // max(1, math.isqrt(rows)))
+    ranges = docs.select("doc_id", F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("range"))
+    firsts = ranges.groupBy("range").agg(F.min("doc_id").alias("first"))
+    by_range = Window.orderBy("range")
+    # The first document of a range also closes the range before it; the very first closes the last one.
+    closes = firsts.select("first", F.lag("range").over(by_range).alias("closed"), F.max("range").over(Window.partitionBy()).alias("last"))
+    closes = mixing.counted(closes.select("first", F.coalesce("closed", "last").alias("closed")))
+    home = F.struct(F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("range"), F.lit(False).alias("closing"))
+    places = F.when(F.col("closed").isNull(), F.array(home)).otherwise(F.array(home, F.struct(F.col("closed").alias("range"), F.lit(True).alias("closing"))))
+    rows = docs.join(closes, F.col("doc_id") == F.col("first"), "left").select("doc_id", "text", F.explode(places).alias("place")).select("place.*", "doc_id", "text")
+    return rows.repartition("range").sortWithinPartitions("range", "closing", "doc_id").mapInPandas(
+        _with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    )
+
+
+def _with_next(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare each document with the one in the row after it."""
+    held = None
+    for whole in batches:
+        for start in range(0, len(whole), 500):
+            batch = whole.iloc[start : start + 500]
+            batch = batch if held is None else pd.concat([held, batch])
+            held = batch.iloc[-1:]
+            texts = batch["text"].tolist()
+            edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in pairwise(texts)]
+            own, changed = edit_fingerprints.fingerprints(texts), edit_fingerprints.fingerprints(edited)
+            out = pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"].iloc[:-1].to_numpy(),
+                    "n_chars": [len(t) for t in texts[:-1]],
+                    "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
+                    "fingerprint": [f.tobytes().hex() for f in own[:-1]],
+                    "edited_fingerprint": [f.tobytes().hex() for f in changed],
+                    "near_edited": edit_fingerprints.likeness(own[:-1], changed),
+                    "near_next": edit_fingerprints.likeness(own[:-1], own[1:]),
+                }
+            )
+            yield out[~batch["closing"].iloc[:-1].to_numpy(bool)]

@@ -94,10 +94,10 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
-    cut = substrings.remove_repeats(documents(spark, base), length=100)
+    cut = substrings.remove_repeats(documents(spark, base).select("doc_id", "text"), length=100)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return cut.select(
-        F.col("id").alias("doc_id"),
+        "doc_id",
         (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),

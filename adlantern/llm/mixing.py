@@ -42,12 +42,13 @@ def counted(small: DataFrame) -> DataFrame:
 
 
 def source_targets(
-    sized: DataFrame, weights: Sequence[tuple[float, float]], budget: float = 1.5, max_epochs: float = 2.0
+    sized: DataFrame, weights: Sequence[tuple[float, float]], budget: float = 1.5, max_epochs: float = 2.0, min_epochs: float = 0.0
 ) -> DataFrame:
     """One row per source: number, size, weight at the start and the end, and target in words.
 
     ``sized`` has ``source`` and ``mix_size``. Sources in order of their names take the
-    (start, end) ``weights`` in turn. ``budget`` is the length of the mix in units of all words.
+    (start, end) ``weights`` in turn. ``budget`` is the length of the mix in units of all words. Each source gives
+    ``min_epochs`` times its size in any case; weights share the rest of the budget.
     """
     if not weights or any(a < 0 or b < 0 or a + b <= 0 for a, b in weights):
         raise ValueError("weights must not be negative, and each source needs some")
@@ -58,7 +59,7 @@ def source_targets(
     rest = by_cap.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     before = by_cap.rowsBetween(Window.unboundedPreceding, -1)
     everything = by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cap = F.col("mix_source_size") * F.lit(float(max_epochs))
+    cap = F.col("mix_source_size") * F.lit(float(max_epochs - min_epochs))
     return (
         sized.groupBy("source")
         .agg(F.sum("mix_size").alias("mix_source_size"))
@@ -69,10 +70,11 @@ def source_targets(
         # Words per unit of weight if just the sources before this one are at their caps. The true level is the largest.
         .withColumn(
             "mix_level",
-            (F.sum("mix_source_size").over(everything) * F.lit(float(budget)) - F.coalesce(F.sum(cap).over(before), F.lit(0.0)))
+            (F.sum("mix_source_size").over(everything) * F.lit(float(budget - min_epochs)) - F.coalesce(F.sum(cap).over(before), F.lit(0.0)))
             / F.sum("mix_weight").over(rest),
         )
-        .withColumn("mix_target", F.least(cap, F.max("mix_level").over(everything) * F.col("mix_weight")))
+        .withColumn("mix_share", F.least(cap, F.max("mix_level").over(everything) * F.col("mix_weight")))
+        .withColumn("mix_target", F.col("mix_source_size") * F.lit(float(min_epochs)) + F.col("mix_share"))
         .select("source", "mix_source", "mix_source_size", "mix_weights", "mix_target")
     )
 
@@ -125,6 +127,7 @@ def mix(
     weights: Sequence[tuple[float, float]],
     budget: float = 1.5,
     max_epochs: float = 2.0,
+    min_epochs: float = 0.0,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -134,7 +137,7 @@ def mix(
     are never cut.
     """
     sized = docs.withColumn("mix_size", word_count(text))
-    targets = source_targets(sized.select("source", "mix_size"), weights, budget, max_epochs)
+    targets = source_targets(sized.select("source", "mix_size"), weights, budget, max_epochs, min_epochs)
     placed = place(sized, targets, key)
     at = F.col("mix_start") + F.col("mix_epoch") * F.col("mix_source_size")
     return (

@@ -32,6 +32,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlantern.session import materialize
 
@@ -185,13 +186,15 @@ def _union(spans: np.ndarray) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
-    """``id``, ``removed`` (maximal runs of removed bytes as start and stop) and ``kept``, the remaining bytes, of each document.
+    """Add ``removed`` (maximal runs of removed bytes, as start and stop) and ``kept`` (the remaining bytes) to each document.
 
-    ``key`` is a whole number and orders the corpus.
+    ``key`` is a whole number and orders the corpus. Columns of these two names are replaced.
     """
     if length < 2 << ANCHOR_LOG2:
         raise ValueError(f"strings must have {2 << ANCHOR_LOG2} bytes or more")
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.drop("removed", "kept")
+    rows = rows.select(F.col(key).cast("long").alias("id"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
+    docs = rows.select("id", F.col(f"row.`{text}`").alias("text"))
     found = "id long, start long, count long"
     runs = (
         docs.mapInPandas(lambda b: _file(b, length), "anchor long, content long, id long, start int, count int, inner boolean, seen boolean")
@@ -215,19 +218,27 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("strings"))
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for i, t, *lists in batch.itertuples(index=False):
-                data = (t or "").encode()
-                spans = [(s["start"], s["start"] + s["count"] + length - 1) for x in lists if x is not None for s in x]
-                gone = _union(np.array(spans)) if spans else np.empty((0, 2), np.int64)
-                edges = [0, *gone.ravel().tolist(), len(data)]
-                rows.append((i, [{"start": a, "stop": b} for a, b in gone.tolist()], b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
-            yield pd.DataFrame({"id": pd.array([r[0] for r in rows], "Int64"), "removed": [r[1] for r in rows], "kept": [r[2] for r in rows]})
+    @F.pandas_udf("removed array<struct<start: long, stop: long>>, kept binary")
+    def cut(texts: pd.Series, seen: pd.Series, strings: pd.Series) -> pd.DataFrame:
+        out = []
+        for t, *lists in zip(texts, seen, strings, strict=True):
+            data = (t or "").encode()
+            spans = [(s["start"], s["start"] + s["count"] + length - 1) for x in lists if x is not None for s in x]
+            gone = _union(np.array(spans)) if spans else np.empty((0, 2), np.int64)
+            edges = [0, *gone.ravel().tolist(), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            out.append(([{"start": a, "stop": b} for a, b in gone.tolist()], kept))
+        return pd.DataFrame(out, columns=["removed", "kept"])
 
     return (
-        docs.join(by_doc.select("id", "seen"), "id", "left")
+        rows.join(by_doc.select("id", "seen"), "id", "left")
         .join(strings, "id", "left")
-        .mapInPandas(cut, "id long, removed array<struct<start: long, stop: long>>, kept binary")
+        .select("row", cut(F.col(f"row.`{text}`"), "seen", "strings").alias("cut"))
+        .select("row.*", "cut.*")
     )
+
+
+@F.pandas_udf(T.StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """The remaining bytes as text. Characters that a cut went through are left out."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"))

@@ -34,7 +34,7 @@ from adlantern.session import materialize
 
 MISSED = 1e-4
 ERRORS = 5.0
-BLOCK = 1000
+BLOCK = 250
 
 
 @cache

@@ -7,12 +7,11 @@ count of leading zeros and ten bits behind them. Then
 1. documents with equal sets become one, so exact copies cost nothing more;
 2. registers are banded. Documents that agree in a band are candidates: with 32 bands
    of four registers, a pair at the threshold of 0.8 is missed once in 20 million;
-3. candidates are first linked to the smallest document of their band, which joins most
-   large groups. Pairs in one band that are still in different groups are then all
-   compared, in blocks, so no link between groups is lost;
-4. a pair goes on if its estimated similarity, corrected for registers that agree by
-   chance, may reach the threshold within five standard errors. Links are confirmed on
-   the full sets of shingles.
+3. each candidate is paired with one document of its band, chosen at random per band. A pair counts
+   if its estimated similarity, corrected for registers that agree by chance, may reach the
+   threshold within five standard errors. Such pairs join documents into families;
+4. links are confirmed on the full sets of shingles, between all members of a family. Large
+   families are compared in pairs of blocks, and each pair of blocks gives one link per document.
 
 Words are runs of characters other than the space and ASCII controls from tab to
 carriage return; only A-Z are lower-cased. A text of fewer words than a shingle has one
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.components import components
+from adlantern.llm.mixing import counted
 from adlantern.session import materialize
 
 REGISTER_BITS = 7  # of the hash, so there are 128 registers
@@ -39,8 +39,9 @@ BAND = 4
 EMPTY = 0xFFFF
 # How often two registers agree by chance: equal leading zeros, then equal mantissas.
 CHANCE = 2.0**-MANTISSA_BITS / 3
-# Documents of one band that are compared at once.
+# Documents of a family in one block, and shingles that are counted at once.
 BLOCK = 1000
+COLUMNS = 4096
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -97,45 +98,47 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return docs.select(key, text).mapInPandas(run, f"id {kind}, n_shingles long, content binary, registers binary, bands array<long>")
 
 
-def _within_blocks(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    """Pairs of different groups that may reach the threshold. Batches are sorted by band and block pair."""
-    keys, held = ["band", "low", "high"], None
-    for batch in batches:
-        batch = batch if held is None else pd.concat([held, batch])
-        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
-        held = batch[last]
-        yield _pairs(batch[~last], keys, threshold)
-    if held is not None:
-        yield _pairs(held, keys, threshold)
-
-
-def _pairs(rows: pd.DataFrame, keys: list[str], threshold: float) -> pd.DataFrame:
-    found = []
-    for (_, low, high), group in rows.groupby(keys, sort=False):
-        ids, of, block = group["id"].to_numpy(), group["component"].to_numpy(), group["block"].to_numpy()
-        regs = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(len(ids), -1)
-        for i in np.flatnonzero(block == low):
-            others = np.flatnonzero((of != of[i]) & ((block == high) if low != high else (ids > ids[i])))
-            near = others[may_reach(regs[i], regs[others], threshold)]
-            found += [(ids[i], ids[j]) for j in near]
+def _links(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """Compare the full sets of a pair of blocks, and link each document to the smallest that it is connected to in them."""
+    ids = rows["id"].to_numpy()
+    sets = [shingles(t, words) for t in rows["text"]]
+    sizes = np.array([len(s) for s in sets])
+    # Shingles of one document only cannot be shared. The others are numbered, and counted some thousand at a time.
+    names, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column, shared = (np.cumsum(times > 1) - 1)[number], times[number] > 1
+    row, column = np.repeat(np.arange(len(ids)), sizes)[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int((times > 1).sum()), COLUMNS):
+        low, high = np.searchsorted(column, (first, first + COLUMNS))
+        used, at = np.unique(row[low:high], return_inverse=True)
+        part = np.zeros((len(used), COLUMNS), np.float32)
+        part[at, column[low:high] - first] = 1
+        both[np.ix_(used, used)] += part @ part.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    found, left = [], np.ones(len(ids), bool)
+    for start in np.argsort(ids):
+        if left[start]:
+            left[start], edge = False, np.array([start])
+            while len(edge):
+                edge = np.flatnonzero(linked[edge].any(0) & left)
+                left[edge] = False
+                found += [(ids[start], i) for i in ids[edge]]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough, by whole numbers."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keep, last = [], (None, None)
-            for a, x, y in zip(batch["a"], batch["x"], batch["y"], strict=True):
-                last = last if last[0] == a else (a, shingles(x, words))
-                right = shingles(y, words)
-                both = len(np.intersect1d(last[1], right, assume_unique=True))
-                keep.append(100 * both >= percent * (len(last[1]) + len(right) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    left, right = texts.select(F.col("id").alias("a"), F.col("text").alias("x")), texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
-    return pairs.join(right, "b").join(left, "a").select("a", "x", "b", "y").mapInPandas(run, "a long, b long")
+def _compare(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
+    """Links within each pair of blocks. Rows are sorted by pair, and a pair may go on in the next batch."""
+    keys, held = ["component", "low", "high"], []
+    for batch in batches:
+        for key, rows in batch.groupby(keys, sort=False):
+            if held and held[0] != key:
+                yield _links(held[1], words, percent)
+                held = []
+            held = [key, pd.concat([held[1], rows]) if held else rows]
+    if held:
+        yield _links(held[1], words, percent)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,47 +149,35 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = materialize(signatures(docs, "id", "text", words))
     contents = signed.where("n_shingles > 0").groupBy("content").agg(F.min("id").alias("first"))
-    firsts = materialize(signed.join(contents, "content").where("id = first").dropDuplicates(["id"]).select("id", "registers", "bands"))
+    firsts = signed.join(contents, "content").where("id = first").dropDuplicates(["id"]).select("id", "registers", "bands")
+    firsts = materialize(firsts)
     banded = firsts.select("id", F.explode("bands").alias("band"))
-    shared = materialize(banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1"))
-    members = materialize(banded.join(shared, "band"))
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    texts = materialize(texts)
-    threshold = percent / 100
+    chosen = F.min(F.struct(F.xxhash64("band", "id").alias("order"), F.col("id").alias("a"))).alias("first")
+    shared = banded.groupBy("band").agg(chosen, F.count("*").alias("n")).where("n > 1").select("band", "first.a")
+    pairs = banded.join(shared, "band").where("id != a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
     @F.pandas_udf("boolean")
     def near(left: pd.Series, right: pd.Series) -> pd.Series:
         a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), 1 << REGISTER_BITS) for x in (left, right))
-        return pd.Series(may_reach(a, b, threshold))
+        return pd.Series(may_reach(a, b, percent / 100))
 
-    to_least = members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     regs = firsts.select("id", "registers")
-    likely = to_least.join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b").where(near("ra", "rb")).select("a", "b")
-    links = materialize(_confirm(likely, texts, words, percent))
-    groups = components(links)
-
-    grouped = members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", "rows", F.coalesce("component", "id").alias("component"))
-    grouped = materialize(grouped)
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y and band is not null")
-    # Two documents alone in a band have been compared already.
-    blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rest = (
-        grouped.where("rows > 2")
-        .join(open_bands.select("band"), "band")
-        .join(regs, "id")
-        .select("band", "id", "component", "registers", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    families = components(pairs.join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b").where(near("ra", "rb")).select("a", "b"))
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = counted(families.join(sizes, "component").withColumnRenamed("node", "id"))
+    # Each document meets every block of its family; each pair of blocks is one unit of work.
+    block, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    links = (
+        docs.join(members, "id")
+        .select("component", "id", "text", block.alias("block"), other)
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .repartition("band", "low", "high")
-        .sortWithinPartitions("band", "low", "high")
-        .mapInPandas(lambda b: _within_blocks(b, threshold), "a long, b long")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .select("component", "low", "high", "id", "text")
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
+        .mapInPandas(lambda b: _compare(b, words, percent), "a long, b long")
     )
-    more = materialize(_confirm(rest, texts, words, percent))
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
+    groups = components(links)
     of_first = F.coalesce("component", "first", "id")
     return (
         signed.join(contents, "content", "left")

@@ -38,9 +38,9 @@ WORD_END = "</w>"
 # How this family of vocabularies splits text into words; white space is left out.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 # Characters of text whose tokens go back to Spark at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -71,7 +71,6 @@ class Vocabulary:
         self.halves: dict[str, tuple[str, str]] = {}
         for a, b in self.rank:
             self.halves.setdefault(a + b, (a, b))
-        self.texts = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self._edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self._compatible: dict[tuple[str, str], bool] = {}
 
@@ -184,7 +183,9 @@ class Decoder:
     """Joins tokens' texts by single spaces, as the vocabulary has no decoder of its own."""
 
     def __init__(self, path: str):
-        texts = Vocabulary(path).texts
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        texts = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         pieces = [(texts.get(i, "") + " ").encode() for i in range(max(texts) + 1)]
         self.offsets = np.cumsum([0, *map(len, pieces)])
         self.buffer = np.frombuffer(b"".join(pieces), np.uint8)

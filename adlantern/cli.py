@@ -1,4 +1,9 @@
-"""Command line for the attribution job: ``spark-submit -m adlantern.cli EVENTS IMPRESSIONS EVENTS_OUT USERS_OUT``.
+"""Command line for the attribution job.
+
+Executors need the package too, so it is handed to them as a zip file::
+
+    zip -r adlantern.zip adlantern
+    spark-submit --py-files adlantern.zip adlantern/cli.py EVENTS IMPRESSIONS EVENTS_OUT USERS_OUT
 
 Reads headerless CSV inputs, writes the event-count and unique-user reports
 as CSV with a header, and fails on any read or write error. Intermediate

@@ -12,13 +12,13 @@ def floor_div(col: str, width: int) -> Column:
     return F.expr(f"(`{col}` div {w}) - CASE WHEN `{col}` % {w} < 0 THEN 1 ELSE 0 END")
 
 
-# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of a calendar date.
-_FIRST_DAY, _LAST_DAY = -719162, 2932896
+# Dates are held as 32-bit days since 1970-01-01.
+_FIRST_DAY, _LAST_DAY = -(2**31), 2**31 - 1
 _LONG_MAX = 9223372036854775807
 
 
 def utc_day(col: str) -> Column:
-    """UTC calendar date of a Unix-seconds column; null for null or for times outside years 1-9999."""
+    """UTC calendar date of a Unix-seconds column; null for null or for times over five million years away."""
     days = floor_div(col, 86400)
     return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int")))
 

@@ -20,8 +20,7 @@ How it runs at scale
    with marker rows. Such blocks are rare except for very busy keys. For
    them, each block is summarised in parallel as a small table "incoming
    anchor -> last anchor" (at most ``gap + 2`` entries), and the summaries of
-   one key are chained in block order with one anchor of state. For short
-   gaps both steps are JVM higher-order functions; for long gaps the
+   one key are chained in block order with one anchor of state. The
    summaries are vectorised pandas code and the chain is a sorted scan.
    Only these summaries (their number grows with the key's time span, not
    its rows) meet in one task, never the key's rows.
@@ -230,79 +229,6 @@ def _incoming_anchors(blocks: DataFrame, key_fields: list[T.StructField], gap: i
     return incoming.select(_key_struct(keys), "_block", "_incoming")
 
 
-# Up to this gap the block summaries are built with JVM higher-order functions:
-# one fold per possible entry, at most (gap + 1) x block width steps per block,
-# and no Python workers. Longer gaps use the vectorised pandas summaries, which
-# cost m log m per block and win on dense keys.
-JVM_CHAIN_MAX_GAP = 120
-
-
-def _incoming_anchors_jvm(blocks: DataFrame, gap: int, width: int) -> DataFrame:
-    """The same result as :func:`_incoming_anchors`, computed without Python workers.
-
-    Per linked block: the possible entries are the times before
-    ``start + gap``; the last anchor for each entry is a scalar fold over the
-    block's times. Per key, the linked blocks' summaries are folded in block
-    order; the fold state is the current anchor.
-    """
-    g = F.lit(int(gap)).cast("long")
-    start = _block_start(width)
-    ts = F.transform("_pts", lambda p: p["t"])
-    linked = blocks.where(F.col("_dep") | F.col("_tail")).select("_k", "_block", "_dep", ts.alias("_ts"))
-    skippable = F.size(F.filter("_ts", lambda x: x < plus(start, g)))
-    bounds = F.least(skippable, F.size("_ts"))
-    entries = F.slice("_ts", 1, F.least(skippable, F.size("_ts") - 1) + 1)
-    exits = F.transform(entries, lambda c: F.aggregate("_ts", c, lambda acc, x: F.when(x > plus(acc, g), x).otherwise(acc)))
-    summary = F.struct(
-        F.col("_block").alias("b"),
-        F.col("_dep").alias("dep"),
-        F.slice("_ts", 1, bounds).alias("lo"),
-        exits.alias("ex"),
-    )
-    per_key = linked.groupBy("_k").agg(F.array_sort(F.collect_list(summary)).alias("_s"))
-    out_type = "array<struct<b:bigint,incoming:bigint>>"
-
-    def after(a_prev, blk):
-        # The anchor after a block, given the anchor before it.
-        a = F.when(blk["dep"], a_prev)
-        idx = F.when(a.isNull(), F.lit(0)).otherwise(F.size(F.filter(blk["lo"], lambda x: x <= plus(a, g))))
-        found = F.when(idx < F.size(blk["ex"]), F.element_at(blk["ex"], idx + 1))
-        return F.coalesce(found, a)
-
-    def step(acc, blk):
-        a = F.when(blk["dep"], acc["a"])
-        emit = F.when(blk["dep"] & a.isNotNull(), F.concat(acc["out"], F.array(F.struct(blk["b"].alias("b"), a.alias("incoming"))))).otherwise(
-            acc["out"]
-        )
-        return F.struct(after(acc["a"], blk).alias("a"), emit.alias("out"))
-
-    # Square-root decomposition keeps the per-key fold near linear: the key's
-    # blocks are cut into chunks of about sqrt(n); one pass carries the anchor
-    # across whole chunks, recording each chunk's entry anchor, and a second
-    # pass folds every chunk from its entry anchor, emitting incoming anchors.
-    chunk = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size("_s"))).cast("int"))
-    staged = per_key.select("_k", "_s", chunk.alias("_c")).withColumn(
-        "_starts", F.sequence(F.lit(0), F.size("_s") - 1, F.col("_c"))
-    )
-    entry_init = F.struct(F.lit(None).cast("long").alias("a"), F.array().cast("array<bigint>").alias("e"))
-    entries_col = F.aggregate(
-        "_starts",
-        entry_init,
-        lambda acc, st: F.struct(
-            F.aggregate(F.slice("_s", st + 1, F.col("_c")), acc["a"], after).alias("a"),
-            F.concat(acc["e"], F.array(acc["a"])).alias("e"),
-        ),
-    )["e"]
-    staged = staged.withColumn("_entry", entries_col)
-
-    def chunk_out(st, i):
-        init = F.struct(F.element_at("_entry", i + 1).alias("a"), F.array().cast(out_type).alias("out"))
-        return F.aggregate(F.slice("_s", st + 1, F.col("_c")), init, step)["out"]
-
-    chained = staged.select("_k", F.inline(F.flatten(F.transform("_starts", chunk_out))))
-    return chained.select("_k", F.col("b").alias("_block"), F.col("incoming").alias("_incoming"))
-
-
 def label_anchors(
     events: DataFrame,
     gap: int = DEFAULT_GAP_SECONDS,
@@ -312,7 +238,6 @@ def label_anchors(
     lookup: DataFrame | None = None,
     lookup_keys: Sequence[str] | None = None,
     reduced: bool = False,
-    chain: str = "auto",
 ) -> DataFrame:
     """Label every distinct ``(key, time)`` with its anchor.
 
@@ -326,8 +251,6 @@ def label_anchors(
     blocks are expanded, so a hot key meets the lookup once per block rather
     than once per row. ``reduced=True`` says ``events`` is already the output
     of :func:`key_times`, so several gaps can share one reduction.
-    ``chain`` picks how linked blocks are summarised: ``"jvm"``, ``"python"``
-    or ``"auto"`` (JVM up to :data:`JVM_CHAIN_MAX_GAP`).
     """
     if gap < 0:
         raise ValueError("gap must be >= 0")
@@ -338,8 +261,7 @@ def label_anchors(
     times = events if reduced else key_times(events, keys, time_col)
     key_fields = [times.schema[k] for k in keys]
     blocks = _blocks(times, keys, time_col, width, gap)
-    use_jvm = chain == "jvm" or (chain == "auto" and gap <= JVM_CHAIN_MAX_GAP)
-    incoming = _incoming_anchors_jvm(blocks, gap, width) if use_jvm else _incoming_anchors(blocks, key_fields, gap, width)
+    incoming = _incoming_anchors(blocks, key_fields, gap, width)
     # Incoming anchors exist only for dependent blocks; reading ``_dep`` here also
     # keeps both branches' block aggregates identical, so their shuffle is reused.
     folded = blocks.join(incoming, ["_k", "_block"], "left").withColumn(

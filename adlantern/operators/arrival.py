@@ -1,55 +1,29 @@
-"""Arrival lateness of log rows, from the order in which they were stored.
-
-The logs carry no arrival time, but rows are stored roughly in arrival order.
-A row's arrival time is estimated as the median timestamp of the ``lookback``
-rows stored just before it: most rows arrive on time, so the median tracks
-the arrival clock and ignores the few rows that are late or out of range.
-Lateness is that estimate minus the row's own time.
-
-The sliding window runs inside runs of ``chunk_rows`` consecutive rows of one
-file, so each window partition is bounded; nothing is ordered globally.
-"""
+"""Lateness of event rows: how long after its own time each row reached the service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.functions.timeutil import floor_to
-from adlantern.schemas import EVENTS
 
 LATE_AFTER_SECONDS = 3600
 
 
-def with_arrival_position(spark: SparkSession, path: str) -> DataFrame:
-    """Event rows of a Parquet table with their file and row position."""
-    raw = spark.read.parquet(path)
-    return raw.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS.fields],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_pos"),
-    )
-
+def late_arrival_report(arrivals: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per advertiser and event hour: rows, rows later than ``late_after`` seconds, and lateness statistics.
 
-def lateness(rows: DataFrame, chunk_rows: int = 100000, lookback: int = 50) -> DataFrame:
-    """Timed rows with ``arrived`` (estimated arrival time) and ``lateness`` in seconds.
-
-    The first row of a run has no predecessor and counts as on time.
+    ``arrivals`` has ``arrived_at``, ``timestamp`` and ``advertiser_id``. Rows without one of the two times are
+    left out. A row that arrives before its own time, from a fast clock, counts as on time.
     """
-    timed = rows.where(F.col("timestamp").isNotNull()).withColumn("_run", F.floor(F.col("_pos") / F.lit(chunk_rows)))
-    w = Window.partitionBy("_file", "_run").orderBy("_pos").rowsBetween(-lookback, -1)
-    arrived = F.coalesce(F.percentile_approx("timestamp", 0.5, 1000).over(w), F.col("timestamp"))
-    return timed.withColumn("arrived", arrived).withColumn("lateness", F.col("arrived") - F.col("timestamp"))
-
-
-def late_arrival_report(rows: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Per advertiser and event hour: rows, rows later than ``late_after``, and lateness statistics."""
-    late = lateness(rows)
-    positive = F.greatest(F.col("lateness"), F.lit(0))
-    return late.groupBy("advertiser_id", floor_to("timestamp", 3600).alias("hour_start")).agg(
+    timed = arrivals.where(F.col("arrived_at").isNotNull() & F.col("timestamp").isNotNull())
+    # A difference beyond 64 bits comes from a time far in the past.
+    late = F.coalesce(F.try_subtract("arrived_at", "timestamp"), F.lit(2**63 - 1))
+    rows = timed.select("advertiser_id", floor_to("timestamp", 3600).alias("hour_start"), F.greatest(late, F.lit(0)).alias("lateness"))
+    return rows.groupBy("advertiser_id", "hour_start").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lateness") > late_after).alias("late_rows"),
-        F.max(positive).alias("max_lateness"),
-        F.avg(positive).alias("avg_lateness"),
-        F.percentile_approx(positive, 0.99, 1000).alias("p99_lateness"),
+        F.max("lateness").alias("max_lateness"),
+        F.avg("lateness").alias("avg_lateness"),
+        F.percentile_approx("lateness", 0.99, 1000).alias("p99_lateness"),
     )

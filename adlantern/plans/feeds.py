@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,34 +39,35 @@ def feed_file_summary(spark: SparkSession, base: str) -> DataFrame:
 def load_feed_tables(lines: DataFrame, target: str) -> None:
     """Load new feed files into date-partitioned tables under ``target``.
 
-    Writes ``events`` and ``impressions`` partitioned by ``day`` (UTC date of
-    the row's time), the ``quarantine`` of rejected lines, and a ``files``
-    ledger. Files already in the ledger are skipped, so a file is loaded once
-    even across reruns; the ledger is appended last, after the data, so a
-    stopped run is redone in full by the next one.
+    Writes ``events`` and ``impressions`` partitioned by load number and ``day``
+    (UTC date of the row's time), the ``quarantine`` of rejected lines, and a
+    ``files`` ledger. Files in the ledger are skipped. A load's ledger comes
+    last, and the next number is taken from it, so a run after a stopped one has
+    the same number and replaces all that the stopped one left.
     """
     spark = lines.sparkSession
     ledger = f"{target}/files"
+    load, fresh = 1, lines
     try:
-        done = spark.read.parquet(ledger)
+        done = spark.read.schema("path string, load int").parquet(ledger)
+        load += done.agg(F.max("load")).first()[0] or 0
         fresh = lines.join(done, "path", "left_anti")
-    except Exception as err:  # no ledger yet: first run
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":  # no ledger yet: first run
             raise
-        fresh = lines
-    ev = FD.load_events(fresh).withColumn("day", utc_day("timestamp"))
-    im = FD.load_impressions(fresh).withColumn("day", utc_day("timestamp"))
-    ev.write.mode("append").partitionBy("day").parquet(f"{target}/events")
-    im.write.mode("append").partitionBy("day").parquet(f"{target}/impressions")
-    FD.rejects(fresh).write.mode("append").parquet(f"{target}/quarantine")
-    fresh.select("path").distinct().write.mode("append").parquet(ledger)
+    for name, rows in (("events", FD.load_events(fresh)), ("impressions", FD.load_impressions(fresh))):
+        # A day's rows meet in a few tasks, so that each task does not write a file per day.
+        dated = rows.withColumn("day", utc_day("timestamp")).repartition("day", F.pmod(F.xxhash64("timestamp"), F.lit(8)))
+        dated.write.mode("overwrite").partitionBy("day").parquet(f"{target}/{name}/load={load}")
+    FD.rejects(fresh).write.mode("overwrite").parquet(f"{target}/quarantine/load={load}")
+    fresh.select("path").distinct().write.mode("overwrite").parquet(f"{ledger}/load={load}")
 
 
 def load_manifest(spark: SparkSession, target: str) -> DataFrame:
     """Rows per table and day in the loaded tables."""
     parts = []
     for name in ("events", "impressions"):
-        t = spark.read.parquet(f"{target}/{name}")
+        t = spark.read.schema("day date, load int").parquet(f"{target}/{name}")
         parts.append(t.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "day", "rows"))
     return parts[0].unionByName(parts[1])
 

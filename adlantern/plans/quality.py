@@ -55,4 +55,4 @@ def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """How late event rows arrive relative to their own time, per advertiser and event hour."""
-    return AR.late_arrival_report(AR.with_arrival_position(spark, table_path(base, "ad_events")))
+    return AR.late_arrival_report(spark.read.parquet(table_path(base, "event_arrivals")))

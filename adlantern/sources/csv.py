@@ -34,18 +34,23 @@ def _reader(spark: SparkSession, mode: str):
     return spark.read.options(**_EXACT_TEXT).option("nullValue", _READ_NULL_MARKER).option("header", "false").option("mode", mode)
 
 
+def _whole_rows(df: DataFrame) -> DataFrame:
+    """Make every query read all columns, so that a malformed field is found even if the query does not use it."""
+    return df.where(F.length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns])) >= 0)
+
+
 def read_events_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Headerless ``timestamp,event_id,advertiser_id,user_id,event_type`` files.
 
-    ``FAILFAST`` raises on a malformed row when the columns are read;
+    ``FAILFAST`` raises on a malformed row, whatever columns a query uses;
     ``PERMISSIVE`` turns bad fields into nulls; ``DROPMALFORMED`` skips rows.
     """
-    return _reader(spark, mode).schema(EVENTS).csv(path)
+    return _whole_rows(_reader(spark, mode).schema(EVENTS).csv(path))
 
 
 def read_impressions_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
     """Headerless ``timestamp,advertiser_id,creative_id,user_id`` files."""
-    return _reader(spark, mode).schema(IMPRESSIONS).csv(path)
+    return _whole_rows(_reader(spark, mode).schema(IMPRESSIONS).csv(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
@@ -61,11 +66,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
 def write_single_csv(df: DataFrame, path: str, sort_by: Sequence[str], mode: str = "overwrite") -> None:
     """Write a small report as exactly one CSV file with one header line.
 
-    Rows are range-sorted in parallel and the sorted partitions are then
-    concatenated in order by one writer task; use it for reports, whose size is
-    the number of groups, not for row-level data.
+    One task sorts and writes all rows; use it for reports, whose size is the
+    number of groups, not for row-level data.
     """
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by]).coalesce(1)
+    ordered = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
     write_csv(ordered, path, mode)
 
 

@@ -36,12 +36,11 @@ def test_example_from_the_rule(spark):
     assert sorted(r.timestamp for r in out.collect()) == [0, 80, 160]
 
 
-@pytest.mark.parametrize("chain", ["jvm", "python"])
 @pytest.mark.parametrize("gap,width", [(60, None), (60, 60), (60, 97), (5, 7), (0, 3600), (86400, None)])
-def test_labels_match_model_on_random_rows(spark, gap, width, chain):
+def test_labels_match_model_on_random_rows(spark, gap, width):
     rows = _random_events(seed=gap + (width or 0), n=1500, span=3000 if gap < 1000 else 600000)
     df = make_events(spark, rows)
-    lab = label_anchors(df, gap, block_seconds=width, chain=chain)
+    lab = label_anchors(df, gap, block_seconds=width)
     got = A.label_rows(df, lab, ["anchor"], "left")
     assert _rows(got) == Counter(model.label(rows, gap))
 
@@ -56,9 +55,8 @@ def test_dense_key_crossing_many_blocks(spark):
     df = make_events(spark, rows)
     got = A.dedup_events(df, 60)
     assert _rows(got) == Counter(model.kept(rows, 60))
-    for chain in ("jvm", "python"):
-        lab = label_anchors(df, 60, block_seconds=600, chain=chain)
-        assert lab.where(F.col("timestamp") == F.col("anchor")).count() == len(set(r[0] for r in model.kept(rows, 60)))
+    lab = label_anchors(df, 60, block_seconds=600)
+    assert lab.where(F.col("timestamp") == F.col("anchor")).count() == len(set(r[0] for r in model.kept(rows, 60)))
     got_small = A.rows_where(df, A.annotate(df, None, 60).where(F.lit(True)), F.col("kept"))
     assert got_small.count() == len(model.kept(rows, 60))
 
@@ -68,8 +66,7 @@ def test_block_width_does_not_change_result(spark):
     df = make_events(spark, rows)
     base = _rows(label_anchors(df, 60, block_seconds=60))
     for w in (61, 100, 600, 3600, 100000):
-        for chain in ("jvm", "python"):
-            assert _rows(label_anchors(df, 60, block_seconds=w, chain=chain)) == base
+        assert _rows(label_anchors(df, 60, block_seconds=w)) == base
 
 
 def test_class_table_periodic_chains_do_not_merge():

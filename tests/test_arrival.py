@@ -1,23 +1,12 @@
-"""Lateness estimated from storage order."""
+"""Lateness from the log of arrivals. The rows are made up for the test."""
 
 from __future__ import annotations
 
-import tempfile
+from adlantern.operators.arrival import late_arrival_report
 
-from adlantern.operators.arrival import late_arrival_report, lateness, with_arrival_position
-from adlantern.schemas import EVENTS
 
-
-def test_a_row_stored_after_newer_rows_is_late(spark):
-    # invented log: one event a minute, and one row from two hours earlier stored at position 150
-    rows = [(1_000_000 + 60 * i, f"e{i}", 1, f"u{i % 7}", "click") for i in range(300)]
-    rows.insert(150, (1_000_000 + 60 * 148 - 7200, "late", 1, "u0", "click"))
-    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/events"
-    spark.createDataFrame(rows, EVENTS).coalesce(1).write.parquet(path)
-    positioned = with_arrival_position(spark, path)
-    late = {r.event_id: r.lateness for r in lateness(positioned).collect()}
-    assert late["late"] > 3600
-    assert max(v for k, v in late.items() if k != "late") < 3600
-    report = late_arrival_report(positioned).collect()
-    assert sum(r.rows for r in report) == len(rows)
-    assert sum(r.late_rows for r in report) == 1
+def test_lateness_per_advertiser_and_hour(spark):
+    rows = [(7210, 7200, 1), (7200 + 7000, 7201, 1), (7000, 7300, 1), (None, 7300, 1), (7300, None, 1), (50_000, 3599, None)]
+    report = late_arrival_report(spark.createDataFrame(rows, "arrived_at long, timestamp long, advertiser_id int"))
+    found = {(r.advertiser_id, r.hour_start): (r.rows, r.late_rows, r.max_lateness) for r in report.collect()}
+    assert found == {(1, 7200): (3, 1, 6999), (None, 0): (1, 1, 46401)}

@@ -6,8 +6,9 @@ import glob
 import tempfile
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrameWriter, Row
 
+from adlantern.plans.feeds import load_feed_tables, load_manifest
 from adlantern.plans.reports import run_attribution_job
 from adlantern.schemas import REPORT
 from adlantern.sources import feed as FD
@@ -172,3 +173,34 @@ def test_bind_by_position_names_and_types_columns(spark):
     assert [tuple(r) for r in bound.collect()] == [(100, 7, None, "u1")]
     with pytest.raises(ValueError):
         bind_by_position(raw.drop("_c3"), IMPRESSIONS)
+
+
+@pytest.mark.parametrize(
+    ("event", "impression"),
+    [("300,e2,1", "1,1,5,u"), ("300,e2,1,u,click,more", "1,1,5,u"), ("300,e2,1,u,click", "1,1,abc,u")],
+)
+def test_the_job_fails_on_a_malformed_line(spark, tmp_path, event, impression):
+    (tmp_path / "events.csv").write_text(f"100,e1,1,u,click\n{event}\n")
+    (tmp_path / "impressions.csv").write_text(f"{impression}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        run_attribution_job(spark, *(str(tmp_path / n) for n in ("events.csv", "impressions.csv", "a", "b", "work")))
+
+
+@pytest.mark.parametrize("stopped", ["impressions", "quarantine", "files"])
+def test_a_stopped_feed_load_leaves_no_row_twice(spark, tmp_path, monkeypatch, stopped):
+    lines = [("events/2025-03-01/a.csv", 1, "100,e1,1,u,click")]
+    table = spark.createDataFrame(lines, "path string, line_no int, line string")
+    write = DataFrameWriter.parquet
+
+    def stop(self, path, *args, **kwargs):
+        if f"/{stopped}/" in path:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load_feed_tables(table, str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    for _ in range(2):
+        load_feed_tables(table, str(tmp_path))
+        assert [(r.table_name, r.rows) for r in load_manifest(spark, str(tmp_path)).collect()] == [("events", 1)]

@@ -26,11 +26,11 @@ def _flatten(groups) -> list[tuple]:
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(groups=rows, gap=st.sampled_from([0, 7, 60]), width=st.sampled_from([60, 97, 3600]), chain=st.sampled_from(["jvm", "python"]))
-def test_dedup_equals_the_rule(spark, groups, gap, width, chain):
+@given(groups=rows, gap=st.sampled_from([0, 7, 60]), width=st.sampled_from([60, 97, 3600]))
+def test_dedup_equals_the_rule(spark, groups, gap, width):
     events = _flatten(groups)
     df = make_events(spark, events)
-    lab = label_anchors(df, gap, block_seconds=max(width, gap), chain=chain)
+    lab = label_anchors(df, gap, block_seconds=max(width, gap))
     got = A.label_rows(df, lab, ["anchor"], "left")
     assert Counter(tuple(r) for r in got.collect()) == Counter(model.label(events, gap))
 

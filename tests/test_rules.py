@@ -139,8 +139,7 @@ def test_times_at_the_ends_of_the_64_bit_range(spark):
         for i, t in enumerate([bottom, bottom + 1, bottom + 61, -5, 0, 55, top - 120, top - 60, top - 59, top, top])
     ]
     df = make_events(spark, events)
-    for chain in ("jvm", "python"):
-        got = A.label_rows(df, label_anchors(df, 60, chain=chain), ["anchor"], "left")
-        assert Counter(tuple(r) for r in got.collect()) == Counter(model.label(events, 60))
+    got = A.label_rows(df, label_anchors(df, 60), ["anchor"], "left")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(model.label(events, 60))
     rep = _report(spark, events, [(bottom, 1, 1, "u")])
     assert rep == {(1, "click"): (len(model.kept(events, 60)), 1)}

@@ -221,8 +221,12 @@ def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[tuple[int, int
     yield start, len(texts) - start
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text, an array of integers. ``path`` is the vocabulary's file on every machine."""
+def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each text, an array of integers. ``path`` is the vocabulary's file on every machine.
+
+    With ``decoded``, also add a column of that name with the text that the ids decode to. That needs half the Python
+    workers, and so half the memory, of a call of ``decode`` on the result.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,10 +235,16 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
                 found = [encoder(path).encode(t) for t in part.column(at).to_pylist()]
                 offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 values = np.concatenate(found) if found else np.array([], np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, values)], names)
-
-    at, names = docs.columns.index(text), [*docs.columns, ids]
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+                columns = [*part.columns, pa.ListArray.from_arrays(offsets, values)]
+                if decoded:
+                    columns.append(pa.array([decoder(path).decode(x) for x in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    at = docs.columns.index(text)
+    schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    if decoded:
+        schema.add(decoded, T.StringType())
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -63,10 +63,8 @@ def mix_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text that they decode to."""
-    path = vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode(documents(spark, base).select("doc_id", "text"), path).drop("text")
-    decoded = bpe.decode(encoded, path)
-    return decoded.select(
+    encoded = bpe.encode(documents(spark, base).select("doc_id", "text"), vocabulary("word_bpe_49k.json"), decoded="decoded")
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

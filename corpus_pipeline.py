@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    path = jobs.vocabulary("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), path).drop("text"), path)
+    return bpe.encode(docs.select("doc_id", "source", "text"), jobs.vocabulary("word_bpe_49k.json"), decoded="decoded").drop("text")
 
 
 STAGES = [

@@ -36,12 +36,12 @@ def vocabulary(name):
 def test_encoding_and_decoding_equal_the_library(spark, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    out = bpe.decode(bpe.encode(docs(spark, list(enumerate(texts))), path), path).collect()
+    out = bpe.decode(bpe.encode(docs(spark, list(enumerate(texts))), path, decoded="at_once"), path).collect()
     assert len(out) == len(texts)
     for row in out:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids
-        assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.at_once == library.decode(ids, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("stretch", [1, 5, 1 << 20])

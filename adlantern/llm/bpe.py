@@ -38,7 +38,7 @@ WORD_END = "</w>"
 # How this family of vocabularies splits text into words; white space is left out.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 # Words that a worker remembers before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 # Characters of text whose tokens go back to Spark at once.
 SLICE_CHARS = 1_000_000
 

@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlantern.llm.bpe import REMEMBERED, Vocabulary
+from adlantern.llm.bpe import Vocabulary
 
 # How byte-level vocabularies with leading spaces split text.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,6 +36,8 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SPACE = r"\t-\r \x85\xa0  -     　"
 STRETCH_CHARS = 1 << 20
 MAX_STATES = 400_000
+# Words that a worker remembers before it starts afresh.
+REMEMBERED = 150_000
 
 
 class Transducer:

@@ -32,7 +32,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adlantern.session import materialize
 
@@ -185,10 +184,11 @@ def _union(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, readable: bool = False) -> DataFrame:
     """Add ``removed`` (maximal runs of removed bytes, as start and stop) and ``kept`` (the remaining bytes) to each document.
 
-    ``key`` is a whole number and orders the corpus. Columns of these two names are replaced.
+    ``key`` is a whole number and orders the corpus. Columns of these two names are replaced. With ``readable``, ``kept``
+    is text, without the characters that a cut went through.
     """
     if length < 2 << ANCHOR_LOG2:
         raise ValueError(f"strings must have {2 << ANCHOR_LOG2} bytes or more")
@@ -218,7 +218,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("strings"))
     )
 
-    @F.pandas_udf("removed array<struct<start: long, stop: long>>, kept binary")
+    @F.pandas_udf(f"removed array<struct<start: long, stop: long>>, kept {'string' if readable else 'binary'}")
     def cut(texts: pd.Series, seen: pd.Series, strings: pd.Series) -> pd.DataFrame:
         out = []
         for t, *lists in zip(texts, seen, strings, strict=True):
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             gone = _union(np.array(spans)) if spans else np.empty((0, 2), np.int64)
             edges = [0, *gone.ravel().tolist(), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            out.append(([{"start": a, "stop": b} for a, b in gone.tolist()], kept))
+            out.append(([{"start": a, "stop": b} for a, b in gone.tolist()], kept.decode("utf-8", "ignore") if readable else kept))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
     return (
@@ -236,9 +236,3 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .select("row", cut(F.col(f"row.`{text}`"), "seen", "strings").alias("cut"))
         .select("row.*", "cut.*")
     )
-
-
-@F.pandas_udf(T.StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """The remaining bytes as text. Characters that a cut went through are left out."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))

@@ -80,6 +80,13 @@ def test_rows_of_equal_id_and_text_keep_their_text(spark):
     assert sorted((r.doc_id, len(r.kept)) for r in out) == [(1, len(text)), (1, len(text)), (2, 0)]
 
 
+def test_cuts_leave_readable_text(spark):
+    text = "é" * 40 + "".join(chr(200 + n * n % 97) for n in range(60))
+    out = substrings.remove_repeats(docs(spark, [(1, text), (2, "x" + text[:70]), (3, None)]), length=65, readable=True).collect()
+    # The repeated run of é ends inside the next letter, whose first byte is the same.
+    assert {r.doc_id: r.kept for r in out} == {1: "é" + text[41:], 2: "x", 3: ""}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     base = [[f"w{rng.randint(0, 999)}" for _ in range(80)] for _ in range(4)]

@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that occur earlier, and drop documents of which nothing is left."""
-    cut = substrings.remove_repeats(docs, length=PASSAGE_BYTES)
-    text = F.when(F.size("removed") > 0, substrings.readable("kept")).otherwise(F.col("text"))
+    cut = substrings.remove_repeats(docs, length=PASSAGE_BYTES, readable=True)
+    text = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).where("size(removed) = 0 or trim(text) != ''").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -230,6 +230,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             out.append(([{"start": a, "stop": b} for a, b in gone.tolist()], kept.decode("utf-8", "ignore") if readable else kept))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
+    # Otherwise a filter on the result would make Spark cut each text twice.
+    cut = cut.asNondeterministic()
     return (
         rows.join(by_doc.select("id", "seen"), "id", "left")
         .join(strings, "id", "left")

@@ -2,15 +2,21 @@
 
 Layout of a maintained folder::
 
-    state/<name>/_bucket=B/_batch=N/   rows received in batch N, by key bucket
-    table/_bucket=B/                   current output rows of the keys in bucket B
+    state/<name>/_bucket=B/_batch=N/    rows received in batch N, by key bucket
+    table/data/_copy=C/_bucket=B/       output rows of the keys in bucket B, in two copies, old and new
+    table/switch0, table/switch1        which copy of each bucket is the current one
 
 Writing a batch's rows overwrites exactly the partitions ``(B, N)`` of that
 batch, so running a batch again (after a restart, or a replay) leaves state
 unchanged. Outputs are recomputed for the keys a batch touched, from their
-whole history (bucket-pruned reads, then a semi join on the keys), merged
-with the untouched keys' rows of the same buckets, and swapped in with
-dynamic partition overwrite: untouched buckets are never read or written.
+whole history (bucket-pruned reads, then a semi join on the keys), and merged
+with the untouched keys' rows of the same buckets. Untouched buckets are never
+read or written.
+
+A bucket's new content replaces the copy that is not in use. Only when all of it
+is in place, one small file switches the buckets over, and it too leaves the file
+before it alone. A batch that stops at any point leaves the table as it was, and
+can run again.
 
 A bucket whose recomputed output is empty still gets one placeholder row
 (``_row = false``), so stale rows of a bucket are always replaced. Readers go
@@ -19,14 +25,16 @@ through :func:`read_table`, which drops placeholders and helper columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.functions.keys import join_null_safe
 
 DEFAULT_BUCKETS = 64
+SWITCH = "number long, bucket int, copy int"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
@@ -61,28 +69,23 @@ def read_state(spark: SparkSession, path: str, schema, bucket_ids: Sequence[int]
     return df.where(F.col("_bucket").isin(list(bucket_ids))).select(*cols)
 
 
-def rewrite_buckets(
-    spark: SparkSession, result: DataFrame, path: str, keys: Sequence[str] | None, bucket_ids: Sequence[int], buckets: int
-) -> None:
-    """Replace the output of the given buckets with ``result`` (rows of those buckets only).
+def _copies(spark: SparkSession, path: str) -> tuple[int, dict[int, int]]:
+    """Number of the last switch, and the current copy of each bucket (two numbers per bucket reach the driver at most)."""
+    rows = []
+    for n in (0, 1):
+        try:
+            rows += spark.read.schema(SWITCH).parquet(f"{path}/switch{n}").collect()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    last = max((r["number"] for r in rows), default=0)
+    return last, {r["bucket"]: r["copy"] for r in rows if r["number"] == last}
 
-    With ``keys=None`` the rows already carry their ``_bucket``.
-    """
-    rows = result if keys is None else result.withColumn("_bucket", bucket_of(keys, buckets))
-    rows = rows.withColumn("_row", F.lit(True))
-    data = [f for f in rows.schema.fields if f.name not in ("_bucket", "_row")]
-    holders = spark.createDataFrame([(int(b),) for b in bucket_ids], "_bucket int")
-    blank = holders.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in data], "_bucket", F.lit(False).alias("_row"))
-    _dynamic(rows.unionByName(blank).write.partitionBy("_bucket")).parquet(path)
 
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _current(spark: SparkSession, path: str, copies: dict[int, int]) -> DataFrame:
+    """Rows of these copies of these buckets; partition pruning skips the others."""
+    held = [F.col("_copy").eqNullSafe(n) & F.col("_bucket").isin([b for b, c in copies.items() if c == n]) for n in (0, 1)]
+    return spark.read.parquet(f"{path}/data").where((held[0] | held[1]) & F.col("_row")).drop("_row", "_copy", "_bucket")
 
 
 def history_of(spark: SparkSession, state: str, schema, keys: Sequence[str], touched: DataFrame, bucket_ids: Sequence[int]) -> DataFrame:
@@ -99,34 +102,45 @@ def replace_keys(
     bucket_ids: Sequence[int],
     buckets: int,
 ) -> None:
-    """Replace the output rows of the touched keys with ``new_rows``; other keys keep theirs.
-
-    The merged content of the touched buckets is written to a staging folder
-    first, because Spark cannot overwrite partitions it is reading; the
-    staged buckets then replace the target's buckets.
-    """
-    staging = f"{path.rstrip('/')}_staging"
-    old = _existing(spark, path)
+    """Replace the output rows of the touched keys with ``new_rows``; other keys keep theirs."""
+    last, copies = _copies(spark, path)
+    old = {b: copies[b] for b in bucket_ids if b in copies}
+    new = {b: 1 - copies.get(b, 1) for b in bucket_ids}
     merged = new_rows
-    if old is not None:
-        current = old.where(F.col("_row") & F.col("_bucket").isin(list(bucket_ids))).select(*new_rows.columns)
+    if old:
+        current = _current(spark, path, old).select(*new_rows.columns)
         merged = join_null_safe(current, touched, keys, "left_anti").select(*new_rows.columns).unionByName(new_rows)
     rows = merged.withColumn("_bucket", bucket_of(keys, buckets)).withColumn("_row", F.lit(True))
     holders = spark.createDataFrame([(int(b),) for b in bucket_ids], "_bucket int")
     blank = holders.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in new_rows.schema.fields], "_bucket", F.lit(False).alias("_row"))
-    rows.unionByName(blank).write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    _dynamic(spark.read.parquet(staging).write.partitionBy("_bucket")).parquet(path)
+    copy = F.col("_bucket").isin([b for b, c in new.items() if c == 1]).cast("int")
+    _dynamic(rows.unionByName(blank).withColumn("_copy", copy).write.partitionBy("_copy", "_bucket")).parquet(f"{path}/data")
+    switched = [(last + 1, b, c) for b, c in (copies | new).items()]
+    spark.createDataFrame(switched, SWITCH).coalesce(1).write.mode("overwrite").parquet(f"{path}/switch{(last + 1) % 2}")
+
+
+def replace_changed(spark: SparkSession, table: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Make a maintained table equal to ``table``, writing only the buckets of keys whose rows differ."""
+    table = table.persist()
+    copies = _copies(spark, path)[1]
+    changed = table
+    if copies:
+        old = _current(spark, path, copies).select(*table.columns)
+        changed = table.exceptAll(old).unionByName(old.exceptAll(table))
+    changed = changed.select(*keys).distinct().persist()
+    try:
+        bucket_ids = touched_buckets(changed, keys, buckets) if copies else range(buckets)
+        if bucket_ids:
+            new_rows = join_null_safe(table, changed, keys, "left_semi").select(*table.columns)
+            replace_keys(spark, new_rows, path, keys, changed, bucket_ids, buckets)
+    finally:
+        changed.unpersist()
+        table.unpersist()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of a maintained output table."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("_row")).drop("_row", "_bucket")
-
-
-def overwrite_small(df: DataFrame, path: str) -> None:
-    """Replace a small derived table (a report) as a whole."""
-    df.write.mode("overwrite").parquet(path)
-
-
-BatchFn = Callable[[DataFrame, int], None]
+    copies = _copies(spark, path)[1]
+    if not copies:
+        raise FileNotFoundError(f"no maintained table at {path}")
+    return _current(spark, path, copies)

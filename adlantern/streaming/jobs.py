@@ -112,8 +112,8 @@ def attribution_stream(
     ``attributed``: the attributed event rows of every (user, advertiser).
     ``report``, ``hourly``, ``daily``: per-(user, advertiser) partial counts,
     replaced for the pairs a batch touched, then summed into a small report
-    table; distinct users are counted from the partial rows, which are
-    already one per user within each group.
+    table, of which only what changed is written; distinct users are counted from
+    the partial rows, which are already one per user within each group.
     """
     spark = events.sparkSession
     state = f"{target}/state/timeline"
@@ -143,7 +143,7 @@ def attribution_stream(
                 total = I.read_table(spark, f"{target}/partial_{name}").groupBy(*group).agg(
                     F.sum("event_count").cast("long").alias("event_count"), count_distinct_with_null("user_id").alias("user_count")
                 )
-                I.overwrite_small(total, f"{target}/{name}")
+                I.replace_changed(spark, total, f"{target}/{name}", group[:1] if extra is not None else group, buckets)
         finally:
             ann.unpersist()
             b.close()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from adlantern.operators import attribution as A
 from adlantern.schemas import EVENTS
@@ -45,37 +47,94 @@ def test_dedup_stream_handles_late_rows_and_restart(spark):
     assert _rows(I.read_table(spark, f"{work}/out/table")) == _rows(A.dedup_events(make_events(spark, SET_C_EVENTS)))
 
 
-def test_attribution_stream_replayed_batch_changes_nothing(spark):
+def test_attribution_stream_replayed_batch_changes_nothing(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="/tmp/run-")
     ev = make_events(spark, SET_C_EVENTS)
     im = make_impressions(spark, SET_C_IMPRESSIONS)
     stream = J.tagged(ev, im)
-    calls = {}
-    # take the batch function instead of starting a query, then apply batch 0 twice, as a restart would
-    orig = J._start
-    J._start = lambda s, ck, fn, now: calls.setdefault("fn", fn)
-    try:
-        J.attribution_stream(ev, im, f"{work}/out", f"{work}/ck", outputs=("attributed", "report"), buckets=4)
-    finally:
-        J._start = orig
-    calls["fn"](stream, 0)
-    once = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(spark.read.parquet(f"{work}/out/report")))
-    calls["fn"](stream, 0)
-    twice = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(spark.read.parquet(f"{work}/out/report")))
+    # apply batch 0 twice, as a restart would
+    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
+    on_batch = J.attribution_stream(ev, im, f"{work}/out", f"{work}/ck", outputs=("attributed", "report"), buckets=4)
+    on_batch(stream, 0)
+    once = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(I.read_table(spark, f"{work}/out/report")))
+    on_batch(stream, 0)
+    twice = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(I.read_table(spark, f"{work}/out/report")))
     assert once == twice
     assert once[0] == _rows(A.attributed_events(ev, im))
-    report = {(r.advertiser_id, r.event_type): (r.event_count, r.user_count) for r in spark.read.parquet(f"{work}/out/report").collect()}
+    report = {(r.advertiser_id, r.event_type): (r.event_count, r.user_count) for r in I.read_table(spark, f"{work}/out/report").collect()}
     assert report == {(7, "click"): (4, 2), (7, "purchase"): (1, 1), (8, "visit"): (1, 1)}
 
 
-def test_emptied_bucket_is_cleared(spark):
+class Stopped(Exception):
+    pass
+
+
+def _stop_after_write(monkeypatch, number):
+    """Make the given write of a batch the last thing that happens in it."""
+    write, done = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        done.append(path)
+        if len(done) == number:
+            raise Stopped(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_a_stopped_deduplication_batch_can_run_again(spark, monkeypatch, number):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    first, late = [make_events(spark, [r for r in SET_C_EVENTS if (r[0] >= 1080) == later]) for later in (True, False)]
+    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
+    on_batch = J.dedup_stream(first, work, "", buckets=2)
+    on_batch(first, 0)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        _stop_after_write(patch, number)
+        on_batch(late, 1)
+    if number < 3:  # not switched yet
+        assert _rows(I.read_table(spark, f"{work}/table")) == _rows(A.dedup_events(first))
+    on_batch(late, 1)
+    assert _rows(I.read_table(spark, f"{work}/table")) == _rows(A.dedup_events(make_events(spark, SET_C_EVENTS)))
+
+
+@pytest.mark.parametrize("number", [2, 4])
+def test_a_stopped_attribution_batch_can_run_again(spark, monkeypatch, number):
     work = tempfile.mkdtemp(prefix="/tmp/run-")
-    df = spark.createDataFrame([("a", 1)], "k string, v int")
-    ids = sorted({r[0] for r in df.select(I.bucket_of(["k"], 4)).collect()})
-    I.rewrite_buckets(spark, df, f"{work}/t", ["k"], ids, 4)
-    assert I.read_table(spark, f"{work}/t").count() == 1
-    I.rewrite_buckets(spark, df.where(F.lit(False)), f"{work}/t", ["k"], ids, 4)
-    assert I.read_table(spark, f"{work}/t").count() == 0
+    ev, im = make_events(spark, SET_C_EVENTS), make_impressions(spark, SET_C_IMPRESSIONS)
+    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
+    on_batch = J.attribution_stream(ev, im, work, "", outputs=("report",), buckets=2)
+    on_batch(J.tagged(ev.where("timestamp >= 1080"), im), 0)
+    late = J.tagged(ev.where("timestamp < 1080 or timestamp is null"), im.limit(0))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        _stop_after_write(patch, number)
+        on_batch(late, 1)
+    on_batch(late, 1)
+    report = {(r.advertiser_id, r.event_type): (r.event_count, r.user_count) for r in I.read_table(spark, f"{work}/report").collect()}
+    assert report == {(7, "click"): (4, 2), (7, "purchase"): (1, 1), (8, "visit"): (1, 1)}
+
+
+def test_emptied_bucket_is_cleared(spark):
+    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/t"
+    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    I.replace_keys(spark, df, path, ["k"], df.select("k"), range(4), 4)
+    assert _rows(I.read_table(spark, path)) == {("a", 1): 1, (None, 2): 1}
+    I.replace_keys(spark, df.limit(0), path, ["k"], df.select("k"), range(4), 4)
+    assert I.read_table(spark, path).count() == 0
+
+
+def test_only_changed_days_are_written(spark):
+    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/t"
+    days = spark.range(20).selectExpr("id AS day", "id * 2 AS n")
+    I.replace_changed(spark, days, path, ["day"], 16)
+    files = {*glob.glob(f"{path}/data/*/*/*.parquet")}
+    I.replace_changed(spark, days, path, ["day"], 16)
+    assert {*glob.glob(f"{path}/data/*/*/*.parquet")} == files
+    changed = days.where("day != 3").selectExpr("day", "if(day = 5, -1, n) AS n")
+    I.replace_changed(spark, changed, path, ["day"], 16)
+    assert _rows(I.read_table(spark, path)) == _rows(changed)
+    assert {*glob.glob(f"{path}/data/*/*/*.parquet")} > files
+    assert len({f.split("_bucket=")[1].split("/")[0] for f in {*glob.glob(f"{path}/data/*/*/*.parquet")} - files}) <= 2
 
 
 def test_feed_files_are_split_into_numbered_lines(spark):

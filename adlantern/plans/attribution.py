@@ -147,6 +147,12 @@ def reach_to_conversion(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per advertiser: users who saw an ad, then clicked, then visited, then purchased, in that order."""
+    _ev, im, ann = _annotated(spark, base)
+    return N.conversion_funnel(im, materialize(ann.where(F.col("attributed")).select(*PAIR, "event_type", "timestamp")))
+
+
 def impression_reach(spark: SparkSession, base: str) -> DataFrame:
     """Ad delivery per advertiser: impressions, users reached, creatives and time range."""
     return N.reach(read_impressions(spark, base))

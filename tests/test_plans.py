@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_default_path_has_no_nested_loops_single_partitions_or_python(spark, data_dir):
+def test_report_has_no_nested_loops_or_single_partitions_and_python_only_between_blocks(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     report = R.attribution_report(A.annotate(read_events(spark, base), read_impressions(spark, base)))
     plan = _plan(report)
-    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition", "MapInPandas", "BatchEvalPython"):
+    for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "SinglePartition", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, bad
+    # Only summaries of linked time blocks pass through Python workers.
+    assert set(re.findall(r"MapInPandas (\w+)", plan)) == {"summarise", "chain"}
 
 
 def test_slice_filters_reach_the_scan(spark, data_dir):

@@ -72,7 +72,7 @@ class Vocabulary:
         for a, b in self.rank:
             self.halves.setdefault(a + b, (a, b))
         self._edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
-        self._compatible: dict[tuple[str, str], bool] = {}
+        self._compatible: dict[int, bool] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """What stands at a token's left (0) or right (1) edge as it is merged, each with the rank of the merge that ends it."""
@@ -90,11 +90,12 @@ class Vocabulary:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether the merges leave two neighbouring tokens as they are, from a table that fills as pairs come up."""
-        known = self._compatible.get((left, right))
+        pair = self.tokens[left] << 32 | self.tokens[right]
+        known = self._compatible.get(pair)
         if known is None:
             if len(self._compatible) >= REMEMBERED:
                 self._compatible.clear()
-            known = self._compatible[left, right] = self._compare(left, right)
+            known = self._compatible[pair] = self._compare(left, right)
         return known
 
     def _compare(self, left: str, right: str) -> bool:
@@ -123,7 +124,8 @@ class Encoder:
         self.words = regex.compile(WORDS)
         self.special = re.compile("(" + "|".join(map(re.escape, self.vocabulary.special)) + ")") if self.vocabulary.special else None
         self.known: dict[str, bytes] = {}
-        self._word = lru_cache(REMEMBERED)(self._encode_word)
+        # Words matter only for texts that are not known yet, so fewer will do.
+        self._word = lru_cache(REMEMBERED // 3)(self._encode_word)
 
     def tokens(self, symbols: str) -> list[str]:
         """The tokens of one word."""

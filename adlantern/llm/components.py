@@ -9,12 +9,28 @@ gathered by node, so a node with very many links needs no large group.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.session import materialize
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links by fewer that connect the same nodes: each node to the smallest that it reaches."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = places[: len(a)], places[len(a) :]
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[i], least[j])
+        np.minimum.at(least, i, both)
+        np.minimum.at(least, j, both)
+        least = least[least]
+    moved = least != np.arange(len(nodes))
+    return nodes[least[moved]], nodes[moved]
+
+
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or smaller) neighbours of each node to the smallest node around it."""
     if larger:

@@ -122,6 +122,23 @@ def test_embeddings_link_within_labels_only(spark):
     assert all(r.component_id == r.vec_id and r.kept for r in out if r.vec_id >= 60)
 
 
+@pytest.mark.parametrize("block", [1000, 20])
+def test_close_embeddings_are_found_in_a_loose_cluster(spark, block, monkeypatch):
+    monkeypatch.setattr(embeddings, "SEARCH_BLOCK", block)
+    rng = np.random.default_rng(4)
+    apart = rng.standard_normal((3000, 64)) / 8
+    apart[:40] = apart[40:80] + rng.standard_normal((40, 64)) / 20
+    vectors = (0.8**0.5 * np.eye(64)[0] + 0.2**0.5 * apart).astype(np.float32)
+    out = embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")).collect()
+    unit = np.stack([embeddings.unit(v) for v in vectors])
+    near = unit @ unit.T >= 0.93
+    group = np.arange(len(unit))
+    for _ in range(20):
+        group = np.where(near, group, len(unit)).min(1)
+    assert near.sum() >= len(unit) + 80
+    assert {r.vec_id: (r.n_links, r.component_id) for r in out} == {i: (near[i].sum() - 1, group[i]) for i in range(len(unit))}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}

@@ -7,9 +7,10 @@ count of leading zeros and ten bits behind them. Then
 1. documents with equal sets become one, so exact copies cost nothing more;
 2. registers are banded. Documents that agree in a band are candidates: with 32 bands
    of four registers, a pair at the threshold of 0.8 is missed once in 20 million;
-3. each candidate is paired with one document of its band, chosen at random per band. A pair counts
-   if its estimated similarity, corrected for registers that agree by chance, may reach the
-   threshold within five standard errors. Such pairs join documents into families;
+3. candidates join into families if their estimated similarity, corrected for registers that agree
+   by chance, may reach the threshold within five standard errors. Each is first compared with one
+   document of its band, chosen at random per band, which settles most groups of copies. Where a band
+   still holds several families, all its documents of different families are compared, in pairs of blocks;
 4. links are confirmed on the full sets of shingles, between all members of a family. Large
    families are compared in pairs of blocks, and each pair of blocks gives one link per document.
 
@@ -20,7 +21,7 @@ shingle, a null or empty text none and no links. Repeated rows of one id are one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -29,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.components import components
+from adlantern.llm.components import components, stars
 from adlantern.llm.mixing import counted
 from adlantern.session import materialize
 
@@ -42,6 +43,8 @@ CHANCE = 2.0**-MANTISSA_BITS / 3
 # Documents of a family in one block, and shingles that are counted at once.
 BLOCK = 1000
 COLUMNS = 4096
+# Documents of a block whose registers are compared at once with the other block.
+ROWS = 32
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -128,17 +131,45 @@ def _links(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _compare(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
+def _join_families(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that connect families, from the registers of a pair of blocks."""
+    regs = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(len(rows), 1 << REGISTER_BITS)
+    family, block = rows["family"].to_numpy(), rows["block"].to_numpy()
+    left, right = np.flatnonzero(block == rows["low"].iloc[0]), np.flatnonzero(block == rows["high"].iloc[0])
+    found = [(family[:0], family[:0])]
+    for start in range(0, len(left), ROWS):
+        part = left[start : start + ROWS]
+        i, j = np.nonzero(family[part][:, None] != family[right])
+        i, j = part[i], right[j]
+        near = may_reach(regs[i], regs[j], percent / 100)
+        found.append((family[i[near]], family[j[near]]))
+    return pd.DataFrame(dict(zip("ab", stars(*map(np.concatenate, zip(*found, strict=True))), strict=True)))
+
+
+def _compare(batches: Iterator[pd.DataFrame], links: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links within each pair of blocks. Rows are sorted by pair, and a pair may go on in the next batch."""
     keys, held = ["component", "low", "high"], []
     for batch in batches:
         for key, rows in batch.groupby(keys, sort=False):
             if held and held[0] != key:
-                yield _links(held[1], words, percent)
+                yield links(held[1])
                 held = []
             held = [key, pd.concat([held[1], rows]) if held else rows]
     if held:
-        yield _links(held[1], words, percent)
+        yield links(held[1])
+
+
+def _in_pairs(members: DataFrame, *columns: str) -> DataFrame:
+    """Each member of a component once for each pair of blocks that it belongs to, sorted by pair."""
+    block, other = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (
+        members.select("component", "id", *columns, block, other)
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("other")
+        .repartition("component", "low", "high")
+        .sortWithinPartitions("component", "low", "high")
+    )
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -163,20 +194,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     regs = firsts.select("id", "registers")
     families = components(pairs.join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b").where(near("ra", "rb")).select("a", "b"))
+    # In a band of two documents, the pair has been compared.
+    placed = banded.join(families, F.col("id") == F.col("node"), "left").select("id", F.col("band").alias("component"), F.coalesce("component", "id").alias("family"))
+    mixed = placed.groupBy("component").agg(F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("n > 2 and low != high")
+    mixed = counted(mixed.select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    joined = _in_pairs(placed.join(mixed, "component").join(regs, "id"), "family", "registers").mapInPandas(
+        lambda b: _compare(b, lambda rows: _join_families(rows, percent)), "a long, b long"
+    )
+    families = components(families.toDF("a", "b").unionByName(joined))
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = counted(families.join(sizes, "component").withColumnRenamed("node", "id"))
     # Each document meets every block of its family; each pair of blocks is one unit of work.
-    block, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    links = (
-        docs.join(members, "id")
-        .select("component", "id", "text", block.alias("block"), other)
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .select("component", "low", "high", "id", "text")
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
-        .mapInPandas(lambda b: _compare(b, words, percent), "a long, b long")
-    )
+    links = _in_pairs(docs.join(members, "id"), "text").mapInPandas(lambda b: _compare(b, lambda rows: _links(rows, words, percent)), "a long, b long")
     groups = components(links)
     of_first = F.coalesce("component", "first", "id")
     return (

@@ -110,6 +110,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_among_documents_of_shared_passages(spark):
+    rng = random.Random(8)
+    pool = [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(30)) for _ in range(34)]
+    parts = [rng.sample(pool, 20) for _ in range(3000)]
+    for i in range(1500):
+        parts[i + 1500] = parts[i][:18] + rng.sample([p for p in pool if p not in parts[i]], 2)
+    out = minhash.near_duplicates(docs(spark, [(i, " ".join(p)) for i, p in enumerate(parts)])).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i % 1500 for i in range(3000)}
+
+
 def test_embeddings_link_within_labels_only(spark):
     rng = np.random.default_rng(2)
     center = rng.standard_normal((3, 16))

@@ -7,8 +7,8 @@ walks soon fall into step again, and most of what they write is equal. A fingerp
 a fixed number of places sampled from what was written, chosen alike for all texts: a
 longer text keeps most of the places of a shorter one.
 
-Walks start afresh every ``BLOCK`` characters, so that long texts are walked in parallel
-and nothing is cut off. A null text counts as empty. Equal texts have equal fingerprints.
+Each text is one walk from its first character to its last, so that text inserted anywhere
+costs only the steps until the walks meet again. A null text counts as empty. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -22,14 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK = 1024
 SAMPLES = 128
 PERIOD = 4096
-SLICE_CHARS = 1_000_000
 
 
 @cache
-def waits() -> np.ndarray:
+def waits() -> list[bytes]:
     """For each kind of character and step, how many steps a walk stays on the character."""
     bits = np.random.default_rng(11).integers(0, 2, (256, PERIOD), dtype=np.uint8)
     bits[:, -1] = 1
@@ -37,7 +35,7 @@ def waits() -> np.ndarray:
     double = np.hstack([bits, bits])
     for step in range(2 * PERIOD - 2, -1, -1):
         out[:, step] = np.where(double[:, step], 1, out[:, step + 1] + 1)
-    return np.ascontiguousarray(out[:, :PERIOD])
+    return [bytes(row) for row in out[:, :PERIOD].tolist()]
 
 
 @cache
@@ -57,45 +55,23 @@ def places() -> np.ndarray:
     return np.array([r + [1 << 62] * (max(map(len, rows)) - len(r)) for r in rows])
 
 
-def _walk(texts: Sequence[str]) -> np.ndarray:
-    points = [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in texts]
-    sizes = np.array([len(p) for p in points])
-    blocks = -(-sizes // BLOCK)
-    first = np.cumsum(blocks) - blocks
+def _walk(text: str) -> np.ndarray:
+    if not text:
+        return np.zeros(SAMPLES, np.uint8)
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     # Kinds 1 to 255 of characters; 0 is written where a text has ended.
-    kinds = np.zeros((max(int(blocks.sum()), 1), BLOCK), np.uint8)
-    for p, f, b in zip(points, first, blocks, strict=True):
-        kinds[f : f + b].reshape(-1)[: len(p)] = (p * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(255) + np.uint32(1)
-    across, table = np.ascontiguousarray(kinds.T), waits()
-    ends = np.empty(across.shape, np.int32)
-    step = np.zeros(across.shape[1], np.int32)
-    for n in range(BLOCK):
-        step = step + table[across[n], step & (PERIOD - 1)]
-        ends[n] = step
+    kinds = ((points * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(255) + np.uint32(1)).astype(np.uint8)
+    table, step = waits(), 0
+    ends = np.fromiter((step := step + table[kind][step % PERIOD] for kind in kinds.tobytes()), np.int64, len(kinds))
     # Walks write about two characters for one that they read.
     taken = places()
-    at = np.stack([taken[np.arange(SAMPLES), np.maximum((taken < 2 * n).sum(1) - 1, 0)] for n in sizes])
-    block = np.minimum(first[:, None] + at // (2 * BLOCK), len(kinds) - 1)
-    low, high, goal = np.zeros(at.shape, np.int64), np.full(at.shape, BLOCK, np.int64), at % (2 * BLOCK)
-    while (low < high).any():
-        middle = (low + high) // 2
-        right = (low < high) & (ends[np.minimum(middle, BLOCK - 1), block] <= goal)
-        low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
-    found = np.where(low < BLOCK, kinds[block, np.minimum(low, BLOCK - 1)], 0)
-    found[sizes == 0] = 0
-    return found.astype(np.uint8)
+    at = taken[np.arange(SAMPLES), np.maximum((taken < 2 * len(kinds)).sum(1) - 1, 0)]
+    return np.append(kinds, np.uint8(0))[np.searchsorted(ends, at, side="right")]
 
 
 def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
     """One row of ``SAMPLES`` bytes for each text."""
-    out, held, size = [np.empty((0, SAMPLES), np.uint8)], [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1]) + BLOCK
-        if size >= SLICE_CHARS:
-            out.append(_walk(held))
-            held, size = [], 0
-    return np.concatenate([*out, _walk(held)] if held else out)
+    return np.array([_walk(text or "") for text in texts], np.uint8).reshape(-1, SAMPLES)
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:

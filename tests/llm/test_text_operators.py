@@ -192,6 +192,13 @@ def test_fingerprints_follow_edits():
     assert edit_fingerprints.likeness(own, edited) > 0.7 > 0.3 > edit_fingerprints.likeness(own, far)
 
 
+def test_fingerprints_follow_a_sentence_put_before_a_long_text():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=40_000)) for _ in range(20)]
+    own, moved = edit_fingerprints.fingerprints(texts), edit_fingerprints.fingerprints(["It was added later. " + t for t in texts])
+    assert edit_fingerprints.likeness(own, moved).mean() > 0.8
+
+
 def test_near_copies_by_edit_distance(spark):
     text = " ".join(str(n * 37 % 101) for n in range(200))
     rows = [(1, text), (2, text[:300] + "x" + text[300:]), (3, text[::-1]), (4, None)]

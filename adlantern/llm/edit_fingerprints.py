@@ -13,17 +13,24 @@ costs only the steps until the walks meet again. A null text counts as empty. Eq
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlantern.session import materialize
+
 SAMPLES = 128
 PERIOD = 4096
+# Smallest hashes in a band, and how often a pair at the greatest distance is missed.
+BAND = 3
+MISSED = 1e-4
 
 
 @cache
@@ -85,18 +92,54 @@ def fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series([f.tobytes() for f in fingerprints(texts)], dtype=object)
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", distance: float = 0.05, band: int = 8) -> DataFrame:
-    """Pairs ``a < b`` of documents whose edit distance is at most this share of the longer text.
+def _runs(text: str, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` characters, with the text's ends marked. Repeats of a run are told apart by number."""
+    points = np.pad(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64), max(size - 1, 1), constant_values=1 << 21)
+    mixed = np.zeros(len(points) - size + 1, np.uint64)
+    for n in range(size):
+        mixed = (mixed + points[n : n + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    mixed.sort()
+    mixed += (np.arange(len(mixed)) - np.searchsorted(mixed, mixed)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
+
 
-    Samples are cut into bands. Of the documents that agree in a band, each is compared with one chosen at
-    random per band, by the edit distance of the whole texts. So large groups of copies give stars, not all pairs.
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", distance: float = 0.05) -> DataFrame:
+    """All pairs ``a < b`` of documents whose edit distance is at most this share (below 1) of the longer text.
+
+    An edit changes at most ``size`` runs of that many characters, so such a pair shares a known part of its
+    runs. Smallest hashes of the runs are banded so that a pair with no more than that in common is missed once
+    in ten thousand. All documents that agree in a band are compared: by length, by the share of equal
+    smallest hashes within five standard errors, then by the edit distance of the whole texts.
     """
+    size = max(1, int(0.4 / max(distance, 0.025)))
+    shared = (1 - size * distance) / (1 + size * distance)
+    bands = math.ceil(math.log(MISSED) / math.log1p(-min(shared**BAND, 0.9)))
+    least = shared - 5 * math.sqrt(shared * (1 - shared) / (bands * BAND))
+    factors = np.random.default_rng(7).integers(0, 1 << 63, bands * BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     docs = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // band - 1)), lambda n: F.struct(n.alias("n"), F.substring("code", n * band + 1, F.lit(band)).alias("bytes")))
-    banded = docs.select("id", fingerprint("text").alias("code")).select("id", F.explode(parts).alias("band"))
-    chosen = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "id").alias("order"), "id")).alias("first"))
-    pairs = banded.join(chosen, "band").select(F.least("first.id", "id").alias("a"), F.greatest("first.id", "id").alias("b")).where("a != b").distinct()
-    left, right = docs.toDF("a", "x"), docs.toDF("b", "y")
-    most = F.floor(F.greatest(F.length("x"), F.length("y")) * distance).cast("int")
-    near = pairs.join(left, "a").join(right, "b").withColumn("most", most).where(F.abs(F.length("x") - F.length("y")) <= F.col("most"))
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes, keys = [], []
+            for t in batch["text"]:
+                runs = _runs(t, size)
+                smallest = np.array([(runs * f).min() for f in factors])
+                codes.append(smallest.astype(np.uint8).tobytes())
+                keys.append([xxhash.xxh3_64_intdigest(b.tobytes(), n) - (1 << 63) for n, b in enumerate(smallest.reshape(-1, BAND))])
+            yield pd.DataFrame({"id": batch["id"], "size": batch["text"].map(len), "code": codes, "keys": keys})
+
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (left, right))
+        return pd.Series(likeness(a, b) >= least)
+
+    signed = materialize(docs.mapInPandas(sign, f"id {docs.schema['id'].dataType.simpleString()}, size long, code binary, keys array<long>"))
+    banded = signed.select("id", "size", F.explode("keys").alias("band"))
+    most = F.floor(F.greatest("m", "n") * distance)
+    pairs = banded.toDF("a", "m", "band").join(banded.toDF("b", "n", "band"), "band").where((F.col("a") < F.col("b")) & (F.abs(F.col("m") - F.col("n")) <= most))
+    codes = signed.select("id", "code")
+    pairs = pairs.select("a", "b", most.alias("most")).distinct().join(codes.toDF("a", "ca"), "a").join(codes.toDF("b", "cb"), "b").where(alike("ca", "cb"))
+    near = pairs.select("a", "b", "most").join(docs.toDF("a", "x"), "a").join(docs.toDF("b", "y"), "b")
     return near.withColumn("edits", F.levenshtein("x", "y")).where("edits <= most").select("a", "b", "edits")

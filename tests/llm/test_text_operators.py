@@ -205,6 +205,21 @@ def test_near_copies_by_edit_distance(spark):
     assert [(r.a, r.b, r.edits) for r in edit_fingerprints.near_copies(docs(spark, rows)).collect()] == [(1, 2, 1)]
 
 
+def test_near_copies_at_each_distance_are_found(spark):
+    rng, letters, rows = random.Random(9), "abcdefghijklmnopqrstuvwxyz ", []
+    for i in range(0, 120, 4):
+        text = rng.choices(letters, k=1000)
+        rows.append((i, "".join(text)))
+        for n, edits in enumerate((10, 20, 50), 1):
+            copy = list(text)
+            for _ in range(edits):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = rng.choices(letters, k=rng.randint(0, 1))
+            rows.append((i + n, "".join(copy)))
+    found = {(r.a, r.b) for r in edit_fingerprints.near_copies(docs(spark, rows)).collect()}
+    assert {(a, b) for a, b in found if a % 4 == 0} == {(i, i + n) for i in range(0, 120, 4) for n in (1, 2, 3)}
+
+
 def test_quality_rules_tell_shouting_from_prose(spark):
     rng = random.Random(6)
     prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(40))

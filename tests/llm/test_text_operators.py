@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adlantern.llm import bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
 from adlantern.llm.components import components
 from adlantern.llm.words import word_count
@@ -120,6 +121,12 @@ def test_near_duplicates_among_documents_of_shared_passages(spark):
     assert {r.doc_id: r.component_id for r in out} == {i: i % 1500 for i in range(3000)}
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six"), (3, "another text"), (3, "another text")]
+    out = corpus_pipeline.drop_near_copies(spark, docs(spark, rows), "").collect()
+    assert sorted(map(tuple, out)) == [rows[0], rows[3]]
+
+
 def test_embeddings_link_within_labels_only(spark):
     rng = np.random.default_rng(2)
     center = rng.standard_normal((3, 16))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,21 +121,25 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
     """How far fingerprints tell a half-replaced text from its original and from the next document."""
     docs = documents(spark, base).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    # Ranges of ids, about as many as there are ids in each, so that neighbours meet in one task.
-    width = max(1, ((high or 0) - (low or 0) + 1) // max(1, math.isqrt(rows)))
-    ranges = docs.select("doc_id", F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("range"))
-    firsts = ranges.groupBy("range").agg(F.min("doc_id").alias("first"))
+    # Ranges of ids, about as many as there are ids in each, so that neighbours meet in one task. Null ids come last.
+    parts = max(1, math.isqrt(docs.count()))
+    borders = sorted(set(docs.approxQuantile("doc_id", [n / parts for n in range(1, parts)], 0.1 / parts))) if parts > 1 else []
+    ranges = Bucketizer(splits=[-math.inf, *(borders or [0.0]), math.inf], inputCol="order", outputCol="range", handleInvalid="keep")
+    docs = ranges.transform(docs.withColumn("order", F.col("doc_id").cast("double"))).select("doc_id", "text", F.col("range").cast("int"))
+    firsts = docs.groupBy("range").agg(F.min("doc_id").alias("first"))
     by_range = Window.orderBy("range")
     # The first document of a range also closes the range before it; the very first closes the last one.
     closes = firsts.select("first", F.lag("range").over(by_range).alias("closed"), F.max("range").over(Window.partitionBy()).alias("last"))
     closes = mixing.counted(closes.select("first", F.coalesce("closed", "last").alias("closed")))
-    home = F.struct(F.floor((F.col("doc_id") - F.lit(low or 0)) / width).alias("range"), F.lit(False).alias("closing"))
+    home = F.struct("range", F.lit(False).alias("closing"))
     places = F.when(F.col("closed").isNull(), F.array(home)).otherwise(F.array(home, F.struct(F.col("closed").alias("range"), F.lit(True).alias("closing"))))
-    rows = docs.join(closes, F.col("doc_id") == F.col("first"), "left").select("doc_id", "text", F.explode(places).alias("place")).select("place.*", "doc_id", "text")
-    return rows.repartition("range").sortWithinPartitions("range", "closing", "doc_id").mapInPandas(
-        _with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    rows = docs.join(closes, F.col("doc_id").eqNullSafe(F.col("first")), "left").select("doc_id", "text", F.explode(places).alias("place")).select("place.*", "doc_id", "text")
+    rows = rows.repartition("range").sortWithinPartitions("range", "closing", "doc_id", "text")
+    # As strings, ids stay exact beside nulls.
+    compared = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        _with_next, "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
+    return compared.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _with_next(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adlantern.llm import bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
+from adlantern.llm import bpe, edit_fingerprints, embeddings, jobs, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
 from adlantern.llm.components import components
 from adlantern.llm.words import word_count
 
@@ -206,6 +206,22 @@ def test_fingerprints_follow_a_sentence_put_before_a_long_text():
     assert edit_fingerprints.likeness(own, moved).mean() > 0.8
 
 
+def test_each_document_is_compared_with_the_next(spark, tmp_path):
+    ids = [*range(50), (1 << 60) + 1, None, None]
+    texts = [f"{i} " * 40 for i in range(len(ids))]
+    docs(spark, list(zip(ids, texts, strict=True))).write.parquet(str(tmp_path / "documents.parquet"))
+    out = jobs.fingerprint_documents(spark, str(tmp_path))
+    prints = edit_fingerprints.fingerprints(texts)
+    after = {prints[i].tobytes().hex(): (ids[i], edit_fingerprints.likeness(prints[i], prints[(i + 1) % len(ids)])) for i in range(len(ids))}
+    assert {r.fingerprint: (r.doc_id, r.near_next) for r in out.collect()} == after
+    # One id far from the others leaves them spread over the tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert max(map(len, jobs.fingerprint_documents(spark, str(tmp_path)).rdd.glom().collect())) < 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_near_copies_by_edit_distance(spark):
     text = " ".join(str(n * 37 % 101) for n in range(200))
     rows = [(1, text), (2, text[:300] + "x" + text[300:]), (3, text[::-1]), (4, None)]

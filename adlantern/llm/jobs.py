@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlantern.llm import bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
+from adlantern.llm import alignment, bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
 from adlantern.llm.words import byte_count, word_count
 from adlantern.session import materialize
 from adlantern.sources.tables import table_path
@@ -86,6 +86,14 @@ def count_document_tokens(spark: SparkSession, base: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def align_document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its pairs of overlapping tokens are."""
+    docs = documents(spark, base).select("doc_id", "text")
+    aligned = alignment.align(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(materialize(aligned.withColumn("groups_sha256", digest).drop("text", "groups")))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by shingles of four words, and the one to keep."""
     return minhash.near_duplicates(documents(spark, base), words=4)

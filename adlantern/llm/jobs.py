@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adlantern.llm import alignment, bpe, edit_fingerprints, embeddings, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
+from adlantern.llm import alignment, bpe, edit_fingerprints, embeddings, line_dedup, minhash, mixing, quality, sharding, substrings, token_counts, url_rules
 from adlantern.llm.words import byte_count, word_count
 from adlantern.session import materialize
 from adlantern.sources.tables import table_path
@@ -112,6 +112,17 @@ def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def drop_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of each document that an earlier one holds too, and a digest of the rest.
+
+    The documents are added to the index in two batches, so that most lines of the second need no exact look-up.
+    """
+    docs = documents(spark, base).select("doc_id", "text")
+    late = F.xxhash64("doc_id") % 2 == 0
+    index = line_dedup.add(docs.where(late), line_dedup.add(docs.where(~late)))
+    return line_dedup.drop_repeats(docs, index).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The group of near-duplicates that each embedding belongs to within its label, and the one to keep."""
     return embeddings.near_duplicates(spark.read.parquet(table_path(base, "embeddings")))

@@ -40,6 +40,9 @@ KEY = ["k1", "k2"]
 # Buckets of a filter, marks per bucket, and the share of them that may be in use.
 BUCKETS, SLOTS, FULL = 1 << 18, 4, 0.75
 
+# Keys that are looked up without a shuffle.
+FREQUENT = 1000
+
 
 class Index(NamedTuple):
     filters: DataFrame  # shard, filter
@@ -194,7 +197,11 @@ def remove(ids: DataFrame, index: Index, key: str = "doc_id") -> Index:
 def drop_repeats(docs: DataFrame, index: Index, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept``, the text without repeated lines, to documents that the index holds."""
     docs = docs.drop("n_lines", "n_dropped", "kept")
-    repeated = index.references.join(index.shared.select(*KEY, "first"), KEY).where("id != first")
+    # The most frequent keys reach every task, so that no task gets all lines of one of them.
+    shared = index.shared.select(*KEY, "first")
+    frequent = F.broadcast(materialize(index.shared.orderBy(F.desc("lines"), *KEY).limit(FREQUENT).select(shared.columns)))
+    others = index.references.join(frequent, KEY, "left_anti").join(shared, KEY)
+    repeated = index.references.join(frequent, KEY).unionByName(others).where("id != first")
     dropped = repeated.groupBy("id", "version").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").cast("long").alias("id"), _version(text).alias("version"))
     rows = rows.join(dropped, ["id", "version"], "left").select("row", F.coalesce("dropped", F.array()).alias("dropped"), _lines(f"row`.`{text}").alias("lines"))

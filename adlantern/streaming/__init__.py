@@ -1,8 +1,7 @@
-"""Continuous and incremental forms of the jobs, on Structured Streaming.
+"""Continuous forms of the jobs, on Structured Streaming.
 
 Rows may arrive in any order and any split into batches, hours or days late.
 No row is ever dropped for lateness: anchored deduplication and unbounded
-lookback mean a late row can change earlier results, so each batch recomputes
-the keys it touches over their whole history and rewrites only those keys'
-part of the output.
+lookback mean a late row can change earlier results, so these leave as signed
+changes, and each batch reads and writes only the part of the state that it changes.
 """

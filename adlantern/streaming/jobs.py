@@ -1,8 +1,10 @@
 """Streaming jobs. Each takes streaming DataFrames and folders, and returns a started query.
 
-Every job writes through ``foreachBatch`` with idempotent, batch-keyed writes
-and keeps its progress in ``checkpoint``; a restart after a stop resumes at
-the first unfinished batch and redoes it without loss or double counting.
+Every batch owns one folder in each table that it writes, so a restart after a stop redoes the first
+unfinished batch without loss or double counting.
+
+Attribution results are kept as signed changes: ``target/changes`` for rows and ``target/totals`` for
+counts, which hold one row per group that a batch has changed. The readers below sum them up to the current tables.
 """
 
 from __future__ import annotations
@@ -12,171 +14,104 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adlantern.functions.keys import count_distinct_with_null
 from adlantern.functions.timeutil import floor_to, utc_day
-from adlantern.operators import attribution as A
 from adlantern.operators.quality import event_problems
-from adlantern.schemas import DEFAULT_GAP_SECONDS, EVENT_COLUMNS, EVENTS, IMPRESSION_COLUMNS, IMPRESSIONS, PAIR, REPORT_KEY
+from adlantern.schemas import DEFAULT_GAP_SECONDS, EVENT_COLUMNS, PAIR, REPORT_KEY
 from adlantern.sources import feed as FD
-from adlantern.streaming import incremental as I
-
-# One shape for both logs, so they travel as one stream and share state buckets.
-TIMELINE = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("advertiser_id", T.IntegerType()),
-        T.StructField("creative_id", T.IntegerType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-    ]
-)
-
-
-def tagged(events: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Union of both (streaming) logs in the :data:`TIMELINE` shape."""
-    ev = events.select(
-        F.lit("event").alias("kind"), "timestamp", "event_id", "advertiser_id", F.lit(None).cast("int").alias("creative_id"), "user_id", "event_type"
-    )
-    im = impressions.select(
-        F.lit("impression").alias("kind"),
-        "timestamp",
-        F.lit(None).cast("string").alias("event_id"),
-        "advertiser_id",
-        "creative_id",
-        "user_id",
-        F.lit(None).cast("string").alias("event_type"),
-    )
-    return ev.unionByName(im)
+from adlantern.streaming.attribution_state import CHANGES, attribution_changes
+
+# Where keyed state lives that is read and written in small parts.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TOTALS = "change string, start long, advertiser_id int, event_type string, events long, users long"
 
 
 def _start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)  # the query keeps the settings it starts with
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
-class _Batch:
-    """One micro-batch: stored in keyed state, with the keys and buckets it touched."""
 
-    def __init__(self, batch: DataFrame, batch_id: int, state: str, keys, buckets: int):
-        self.df = batch.persist()
-        I.append_state(self.df, state, list(keys), batch_id, buckets)
-        self.buckets = I.touched_buckets(self.df, list(keys), buckets)
-        self.keys = self.df.select(*keys).distinct()
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's own part of a table. Doing a batch again replaces just that."""
+    df.write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
 
-    def close(self) -> None:
-        self.df.unpersist()
 
+def attribution_stream(events: DataFrame | None, impressions: DataFrame | None, target: str, checkpoint: str,
+                       gap: int = DEFAULT_GAP_SECONDS, available_now: bool = False) -> StreamingQuery:
+    """Keep deduplication, attribution and their reports current under ``target``, from one or both logs.
 
-def dedup_stream(events: DataFrame, target: str, checkpoint: str, gap: int = DEFAULT_GAP_SECONDS,
-                 buckets: int = I.DEFAULT_BUCKETS, available_now: bool = False) -> StreamingQuery:
-    """Keep ``target/table`` equal to the anchored deduplication of all events received."""
-    spark = events.sparkSession
-    state = f"{target}/state/events"
+    Rows may come in any order and arbitrarily late.
+    """
+    columns = ["impression", *PAIR, "timestamp", "event_id", "event_type"]
+    none = [F.lit(None).cast("string").alias(c) for c in ("event_id", "event_type")]
+    logs = [] if events is None else [events.withColumn("impression", F.lit(False)).select(columns)]
+    logs += [] if impressions is None else [impressions.select(F.lit(True).alias("impression"), *PAIR, "timestamp", *none)]
+    spark, rows = logs[0].sparkSession, logs[0] if len(logs) == 1 else logs[0].unionByName(logs[1])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(batch, batch_id, state, PAIR, buckets)
-        try:
-            if b.buckets:
-                history = I.history_of(spark, state, EVENTS, PAIR, b.keys, b.buckets)
-                I.replace_keys(spark, A.dedup_events(history, gap), f"{target}/table", PAIR, b.keys, b.buckets, buckets)
-        finally:
-            b.close()
+        _write_batch(batch, f"{target}/changes", batch_id)
+        # Read back, so that the stateful step runs once.
+        changes = spark.read.schema(CHANGES).parquet(f"{target}/changes/_batch={int(batch_id)}").where("change != 'impressions'")
+        start = F.when(F.col("change") == "event", floor_to("timestamp", 3600)).otherwise(F.col("timestamp"))
+        totals = changes.groupBy("change", start.alias("start"), *REPORT_KEY).agg(
+            F.coalesce(F.sum("attributed"), F.lit(0)).alias("events"), F.coalesce(F.sum("users"), F.lit(0)).alias("users")
+        )
+        _write_batch(totals.where("events != 0 or users != 0"), f"{target}/totals", batch_id)
 
-    return _start(events.select(*EVENT_COLUMNS), checkpoint, on_batch, available_now)
+    return _start(attribution_changes(rows, gap), checkpoint, on_batch, available_now)
 
 
-def _split(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ev = history.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
-    im = history.where(F.col("kind") == "impression").select(*IMPRESSION_COLUMNS)
-    return ev, im
-
-
-def attribution_stream(
-    events: DataFrame,
-    impressions: DataFrame,
-    target: str,
-    checkpoint: str,
-    outputs: tuple[str, ...] = ("attributed", "report", "hourly", "daily"),
-    gap: int = DEFAULT_GAP_SECONDS,
-    buckets: int = I.DEFAULT_BUCKETS,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Maintain attribution outputs under ``target`` from both log streams.
-
-    ``attributed``: the attributed event rows of every (user, advertiser).
-    ``report``, ``hourly``, ``daily``: per-(user, advertiser) partial counts,
-    replaced for the pairs a batch touched, then summed into a small report
-    table, of which only what changed is written; distinct users are counted from
-    the partial rows, which are already one per user within each group.
-    """
-    spark = events.sparkSession
-    state = f"{target}/state/timeline"
-    partials = {
-        "report": (REPORT_KEY, None),
-        "hourly": (("window_start", *REPORT_KEY), floor_to("timestamp", 3600).alias("window_start")),
-        "daily": (("day", *REPORT_KEY), utc_day("timestamp").alias("day")),
-    }
+def _rows(spark: SparkSession, target: str, sign: str) -> DataFrame:
+    changes = spark.read.schema(CHANGES).parquet(f"{target}/changes").where(F.col("change") == "event")
+    current = changes.groupBy(*EVENT_COLUMNS).agg(F.sum(sign).cast("int").alias("_n")).where("_n > 0")
+    return current.select(*EVENT_COLUMNS, F.explode(F.sequence(F.lit(1), "_n"))).select(*EVENT_COLUMNS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(batch, batch_id, state, PAIR, buckets)
-        if not b.buckets:
-            b.close()
-            return
-        ev, im = _split(I.history_of(spark, state, TIMELINE, PAIR, b.keys, b.buckets))
-        ann = A.annotate(ev, im, gap).where(F.col("attributed")).persist()
-        try:
-            if "attributed" in outputs:
-                rows = A.rows_where(ev, ann, F.lit(True))
-                I.replace_keys(spark, rows, f"{target}/attributed", PAIR, b.keys, b.buckets, buckets)
-            for name, (group, extra) in partials.items():
-                if name not in outputs:
-                    continue
-                base = ann if extra is None else ann.select("*", extra)
-                part = base.groupBy("user_id", *group).agg(F.sum("rows").cast("long").alias("event_count"))
-                I.replace_keys(spark, part, f"{target}/partial_{name}", PAIR, b.keys, b.buckets, buckets)
-                total = I.read_table(spark, f"{target}/partial_{name}").groupBy(*group).agg(
-                    F.sum("event_count").cast("long").alias("event_count"), count_distinct_with_null("user_id").alias("user_count")
-                )
-                I.replace_changed(spark, total, f"{target}/{name}", group[:1] if extra is not None else group, buckets)
-        finally:
-            ann.unpersist()
-            b.close()
 
-    return _start(tagged(events, impressions), checkpoint, on_batch, available_now)
+def kept_events(spark: SparkSession, target: str) -> DataFrame:
+    """Rows that the deduplication keeps of all events received so far."""
+    return _rows(spark, target, "kept")
 
 
-def first_impressions_stream(impressions: DataFrame, target: str, checkpoint: str,
-                             buckets: int = I.DEFAULT_BUCKETS, available_now: bool = False) -> StreamingQuery:
-    """Upsert each user's first impression per advertiser into ``target/table``."""
-    spark = impressions.sparkSession
-    state = f"{target}/state/impressions"
+def attributed_events(spark: SparkSession, target: str) -> DataFrame:
+    """Attributed rows of all events received so far."""
+    return _rows(spark, target, "attributed")
+
+
+def first_impressions(spark: SparkSession, target: str) -> DataFrame:
+    """Earliest time, untimed flag and number of impressions of each user and advertiser."""
+    known = spark.read.schema(CHANGES).parquet(f"{target}/changes").where(F.col("change") == "impressions")
+    # Later rows of a pair know at least as much as earlier ones.
+    return known.groupBy(*PAIR).agg(F.min("timestamp").alias("first_ts"), F.bool_or("untimed").alias("untimed"), F.max("impressions").alias("impressions"))
+
+
+def _report(spark: SparkSession, target: str, users: Column, **by: Column) -> DataFrame:
+    totals = spark.read.schema(TOTALS).parquet(f"{target}/totals")
+    counts = [F.sum("events").alias("event_count"), F.coalesce(F.sum(F.when(users, F.col("users"))), F.lit(0)).alias("user_count")]
+    return totals.groupBy(*[c.alias(name) for name, c in by.items()], *REPORT_KEY).agg(*counts).where("event_count > 0")
+
+
+def current_report(spark: SparkSession, target: str) -> DataFrame:
+    """Attributed events and unique users per advertiser and event type."""
+    return _report(spark, target, F.col("start").isNull())
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = _Batch(batch, batch_id, state, PAIR, buckets)
-        try:
-            if b.buckets:
-                history = I.history_of(spark, state, IMPRESSIONS, PAIR, b.keys, b.buckets)
-                agg = history.groupBy(*PAIR).agg(
-                    F.min("timestamp").alias("first_ts"),
-                    F.bool_or(F.col("timestamp").isNull()).alias("untimed"),
-                    F.count(F.lit(1)).alias("impressions"),
-                )
-                I.replace_keys(spark, agg, f"{target}/table", PAIR, b.keys, b.buckets, buckets)
-        finally:
-            b.close()
 
-    return _start(impressions.select(*IMPRESSION_COLUMNS), checkpoint, on_batch, available_now)
+def current_daily_report(spark: SparkSession, target: str) -> DataFrame:
+    """The report per UTC day of the event."""
+    return _report(spark, target, F.col("start").isNotNull(), day=utc_day("start"))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    rows = df.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
-    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("_batch").parquet(path)
+def current_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Attributed events per hour, advertiser and event type."""
+    return _report(spark, target, F.lit(False), window_start=floor_to("start", 3600)).drop("user_count")
 
 
 def validation_stream(events: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -189,8 +124,8 @@ def validation_stream(events: DataFrame, target: str, checkpoint: str, available
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         checked = event_problems(batch).persist()
         try:
-            _write_batch_partition(checked.where(F.col("problem").isNull()).drop("problem"), f"{target}/clean", batch_id)
-            _write_batch_partition(checked.where(F.col("problem").isNotNull()), f"{target}/quarantine", batch_id)
+            _write_batch(checked.where(F.col("problem").isNull()).drop("problem"), f"{target}/clean", batch_id)
+            _write_batch(checked.where(F.col("problem").isNotNull()), f"{target}/quarantine", batch_id)
         finally:
             checked.unpersist()
 
@@ -226,8 +161,8 @@ def event_feed_stream(lines: DataFrame, target: str, checkpoint: str, available_
         try:
             loaded = parsed.where(F.col("status") == "loaded").select("path", "line_no", *[n for n, _ in FD.EVENT_FEED.columns])
             rejected = parsed.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
-            _write_batch_partition(loaded, f"{target}/events", batch_id)
-            _write_batch_partition(rejected, f"{target}/quarantine", batch_id)
+            _write_batch(loaded, f"{target}/events", batch_id)
+            _write_batch(rejected, f"{target}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 

@@ -1,19 +1,22 @@
-"""Streaming jobs: late rows, restarts and replayed batches end in the batch results."""
+"""Streaming jobs: late rows, restarts and stopped or repeated batches end in the batch results."""
 
 from __future__ import annotations
 
-import glob
 import os
+import random
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from adlantern.operators import attribution as A
-from adlantern.schemas import EVENTS
-from adlantern.streaming import incremental as I
+from adlantern.operators import reports as R
+from adlantern.schemas import EVENTS, IMPRESSIONS
 from adlantern.streaming import jobs as J
+from adlantern.streaming.attribution_state import COLUMNS, PairAttribution
 from tests.conftest import make_events, make_impressions
 from tests.test_rules import SET_C_EVENTS, SET_C_IMPRESSIONS
 
@@ -26,115 +29,156 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_dedup_stream_handles_late_rows_and_restart(spark):
+def _run(spark, work):
+    """Take in the files that have landed since the last run."""
+    events, impressions = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/{name}") for name, schema in (("ev", EVENTS), ("im", IMPRESSIONS))
+    )
+    J.attribution_stream(events, impressions, f"{work}/out", f"{work}/ck", available_now=True).awaitTermination()
+
+
+def _expect(spark, work, events, impressions):
+    ev, im, out = make_events(spark, events), make_impressions(spark, impressions), f"{work}/out"
+    assert _rows(J.kept_events(spark, out)) == _rows(A.dedup_events(ev))
+    assert _rows(J.attributed_events(spark, out)) == _rows(A.attributed_events(ev, im))
+    assert _rows(J.current_report(spark, out)) == _rows(R.attribution_report(A.annotate(ev, im)))
+
+
+# Later times come first, then an earlier event that turns 1080 into a dropped row.
+EARLY, LATE = [[r for r in SET_C_EVENTS if r[0] is not None and (r[0] >= 1080) == later] for later in (False, True)]
+
+
+def test_late_rows_and_a_restart(spark):
     work = tempfile.mkdtemp(prefix="/tmp/run-")
-    landing = f"{work}/in"
-    # later times first, then an earlier event that turns 1080 into a dropped row
-    first = [r for r in SET_C_EVENTS if r[0] >= 1080]
-    late = [r for r in SET_C_EVENTS if r[0] < 1080]
-    _land(spark, first, EVENTS, landing)
-
-    def run():
-        stream = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(landing)
-        q = J.dedup_stream(stream, f"{work}/out", f"{work}/ck", buckets=4, available_now=True)
-        q.awaitTermination()
-
-    run()
-    after_first = _rows(I.read_table(spark, f"{work}/out/table"))
-    assert after_first == _rows(A.dedup_events(make_events(spark, first)))
-    _land(spark, late, EVENTS, landing)
-    run()  # a fresh start on the same checkpoint picks up only the new file
-    assert _rows(I.read_table(spark, f"{work}/out/table")) == _rows(A.dedup_events(make_events(spark, SET_C_EVENTS)))
-
-
-def test_attribution_stream_replayed_batch_changes_nothing(spark, monkeypatch):
+    _land(spark, LATE, EVENTS, f"{work}/ev")
+    _land(spark, SET_C_IMPRESSIONS[:1], IMPRESSIONS, f"{work}/im")
+    _run(spark, work)
+    _expect(spark, work, LATE, SET_C_IMPRESSIONS[:1])
+    _land(spark, EARLY, EVENTS, f"{work}/ev")
+    _land(spark, SET_C_IMPRESSIONS[1:], IMPRESSIONS, f"{work}/im")
+    _run(spark, work)  # a fresh start on the same checkpoint takes only the new files
+    _expect(spark, work, LATE + EARLY, SET_C_IMPRESSIONS)
+    # Without its commit, the last batch runs again.
+    commits = sorted(int(n) for n in os.listdir(f"{work}/ck/commits") if n.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        os.remove(f"{work}/ck/commits/{name}")
+    _run(spark, work)
+    _expect(spark, work, LATE + EARLY, SET_C_IMPRESSIONS)
+
+
+@pytest.mark.parametrize("number", [1, 2])
+def test_a_stopped_batch_can_run_again(spark, monkeypatch, number):
     work = tempfile.mkdtemp(prefix="/tmp/run-")
-    ev = make_events(spark, SET_C_EVENTS)
-    im = make_impressions(spark, SET_C_IMPRESSIONS)
-    stream = J.tagged(ev, im)
-    # apply batch 0 twice, as a restart would
-    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
-    on_batch = J.attribution_stream(ev, im, f"{work}/out", f"{work}/ck", outputs=("attributed", "report"), buckets=4)
-    on_batch(stream, 0)
-    once = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(I.read_table(spark, f"{work}/out/report")))
-    on_batch(stream, 0)
-    twice = (_rows(I.read_table(spark, f"{work}/out/attributed")), _rows(I.read_table(spark, f"{work}/out/report")))
-    assert once == twice
-    assert once[0] == _rows(A.attributed_events(ev, im))
-    report = {(r.advertiser_id, r.event_type): (r.event_count, r.user_count) for r in I.read_table(spark, f"{work}/out/report").collect()}
-    assert report == {(7, "click"): (4, 2), (7, "purchase"): (1, 1), (8, "visit"): (1, 1)}
-
-
-class Stopped(Exception):
-    pass
-
-
-def _stop_after_write(monkeypatch, number):
-    """Make the given write of a batch the last thing that happens in it."""
+    _land(spark, LATE, EVENTS, f"{work}/ev")
+    _land(spark, SET_C_IMPRESSIONS, IMPRESSIONS, f"{work}/im")
+    _run(spark, work)
+    _land(spark, EARLY, EVENTS, f"{work}/ev")
     write, done = DataFrameWriter.parquet, []
 
     def parquet(self, path, *args, **kwargs):
         write(self, path, *args, **kwargs)
         done.append(path)
         if len(done) == number:
-            raise Stopped(path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
-
-
-@pytest.mark.parametrize("number", [1, 2, 3])
-def test_a_stopped_deduplication_batch_can_run_again(spark, monkeypatch, number):
-    work = tempfile.mkdtemp(prefix="/tmp/run-")
-    first, late = [make_events(spark, [r for r in SET_C_EVENTS if (r[0] >= 1080) == later]) for later in (True, False)]
-    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
-    on_batch = J.dedup_stream(first, work, "", buckets=2)
-    on_batch(first, 0)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_after_write(patch, number)
-        on_batch(late, 1)
-    if number < 3:  # not switched yet
-        assert _rows(I.read_table(spark, f"{work}/table")) == _rows(A.dedup_events(first))
-    on_batch(late, 1)
-    assert _rows(I.read_table(spark, f"{work}/table")) == _rows(A.dedup_events(make_events(spark, SET_C_EVENTS)))
-
-
-@pytest.mark.parametrize("number", [2, 4])
-def test_a_stopped_attribution_batch_can_run_again(spark, monkeypatch, number):
-    work = tempfile.mkdtemp(prefix="/tmp/run-")
-    ev, im = make_events(spark, SET_C_EVENTS), make_impressions(spark, SET_C_IMPRESSIONS)
-    monkeypatch.setattr(J, "_start", lambda s, ck, fn, now: fn)
-    on_batch = J.attribution_stream(ev, im, work, "", outputs=("report",), buckets=2)
-    on_batch(J.tagged(ev.where("timestamp >= 1080"), im), 0)
-    late = J.tagged(ev.where("timestamp < 1080 or timestamp is null"), im.limit(0))
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        _stop_after_write(patch, number)
-        on_batch(late, 1)
-    on_batch(late, 1)
-    report = {(r.advertiser_id, r.event_type): (r.event_count, r.user_count) for r in I.read_table(spark, f"{work}/report").collect()}
-    assert report == {(7, "click"): (4, 2), (7, "purchase"): (1, 1), (8, "visit"): (1, 1)}
-
-
-def test_emptied_bucket_is_cleared(spark):
-    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/t"
-    df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
-    I.replace_keys(spark, df, path, ["k"], df.select("k"), range(4), 4)
-    assert _rows(I.read_table(spark, path)) == {("a", 1): 1, (None, 2): 1}
-    I.replace_keys(spark, df.limit(0), path, ["k"], df.select("k"), range(4), 4)
-    assert I.read_table(spark, path).count() == 0
-
-
-def test_only_changed_days_are_written(spark):
-    path = tempfile.mkdtemp(prefix="/tmp/run-") + "/t"
-    days = spark.range(20).selectExpr("id AS day", "id * 2 AS n")
-    I.replace_changed(spark, days, path, ["day"], 16)
-    files = {*glob.glob(f"{path}/data/*/*/*.parquet")}
-    I.replace_changed(spark, days, path, ["day"], 16)
-    assert {*glob.glob(f"{path}/data/*/*/*.parquet")} == files
-    changed = days.where("day != 3").selectExpr("day", "if(day = 5, -1, n) AS n")
-    I.replace_changed(spark, changed, path, ["day"], 16)
-    assert _rows(I.read_table(spark, path)) == _rows(changed)
-    assert {*glob.glob(f"{path}/data/*/*/*.parquet")} > files
-    assert len({f.split("_bucket=")[1].split("/")[0] for f in {*glob.glob(f"{path}/data/*/*/*.parquet")} - files}) <= 2
+            raise RuntimeError("stopped here by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", parquet)
+        _run(spark, work)
+    _run(spark, work)
+    _expect(spark, work, LATE + EARLY, SET_C_IMPRESSIONS)
+
+
+class Store(dict):
+    """One state of a pair, in memory, that counts how often it is read."""
+
+    reads = 0
+
+    def getValue(self, key=None):
+        self.reads += 1
+        return self.get_state(key)
+
+    def get_state(self, key):
+        return dict.get(self, key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+
+class Value(Store):
+    def get(self):
+        return self.getValue()
+
+    def update(self, value):
+        self[None] = value
+
+
+class Handle:
+    def getValueState(self, name, schema):
+        return Value()
+
+    def getMapState(self, name, key, value):
+        return Store()
+
+
+def _processor(gap):
+    made = PairAttribution(gap)
+    made.init(Handle())
+    return made
+
+
+def _feed(processor, rows):
+    """Changes of a batch of (impression, event type, event id, time or None)."""
+    frame = pd.DataFrame([(i, kind, event, t is not None, t or 0) for i, kind, event, t in rows], columns=["impression", "event_type", "event_id", "timed", "timestamp"])
+    return pd.concat(processor.handleInputRows(("pair",), iter([frame[:3], frame[3:]]), None))[COLUMNS]
+
+
+def _model(rows, gap):
+    """Attributed rows of one pair by the plain rule."""
+    shown = [t for i, *_, t in rows if i]
+    out = Counter()
+    for kind in {r[1] for r in rows if not r[0]}:
+        anchor = None
+        for t in sorted({r[3] for r in rows if not r[0] and r[1] == kind and r[3] is not None}):
+            if anchor is None or t > anchor + gap:
+                anchor = t
+                if None in shown or any(s <= t for s in shown if s is not None):
+                    out += Counter((kind, r[2], t) for r in rows if not r[0] and r[1] == kind and r[3] == t)
+    return out
+
+
+@pytest.mark.parametrize("gap", [0, 60, 4000])
+def test_changes_add_up_to_the_rule_after_every_batch(gap):
+    rng = random.Random(gap)
+    for _ in range(40):
+        processor, seen, rows, users, days = _processor(gap), [], Counter(), Counter(), Counter()
+        for _ in range(6):
+            batch = [
+                (rng.random() < 0.15, rng.choice(["a", None]), f"e{rng.randint(0, 3)}", None if rng.random() < 0.03 else rng.randint(-9000, 100000) // rng.choice([1, 50]))
+                for _ in range(rng.randint(1, 60))
+            ]
+            seen += batch
+            for c in _feed(processor, batch).itertuples():
+                if c.change == "event":
+                    rows[c.event_type, c.event_id, c.timestamp] += c.attributed
+                elif c.change == "user":
+                    (users if c.timestamp is None else days)[c.event_type, c.timestamp] += c.users
+            want = _model(seen, gap)
+            assert {k: n for k, n in rows.items() if n} == want
+            assert {k for k, n in users.items() if n} == {(kind, None) for kind, *_ in want} and {*users.values()} <= {0, 1}
+            assert {k for k, n in days.items() if n} == {(kind, t // 86400 * 86400) for kind, _, t in want} and {*days.values()} <= {0, 1}
+
+
+def test_a_small_batch_reads_no_more_of_a_longer_history():
+    reads = []
+    for history in (2_000, 200_000):
+        processor = _processor(60)
+        _feed(processor, [(True, None, None, 0)] + [(False, "click", "e", t) for t in range(0, history, 40)])
+        for store in (processor.blocks, processor.counts, processor.exposure):
+            store.reads = 0
+        # A late event that moves the anchors behind it, and an impression that is not the first.
+        _feed(processor, [(False, "click", "late", 41), (True, None, None, 500)])
+        reads.append(processor.blocks.reads + processor.counts.reads + processor.exposure.reads)
+    assert reads[1] <= reads[0] + 2 * 2  # at most two blocks more, as the short history ends first
 
 
 def test_feed_files_are_split_into_numbered_lines(spark):

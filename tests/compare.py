@@ -8,9 +8,9 @@ from collections import Counter
 
 import duckdb
 
-from adlantern.plans import attribution, dedup, feeds, quality, reports
+from adlantern.plans import attribution, audience, dedup, feeds, quality, reports
 
-PLAN_MODULES = (dedup, attribution, reports, feeds, quality)
+PLAN_MODULES = (dedup, attribution, reports, feeds, quality, audience)
 TABLES = ("ad_events", "ad_impressions", "feed_lines")
 
 

@@ -14,9 +14,7 @@ from adlantern.session import local_session
 def spark() -> SparkSession:
     s = local_session(cores=8, shuffle_partitions=8, app="adlantern-tests")
     if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="adlantern-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adlantern-tests-"))
     yield s
 
 

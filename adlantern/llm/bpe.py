@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -33,10 +33,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Replace, Sequence
 
 WORD_END = "</w>"
 # How this family of vocabularies splits text into words; white space is left out.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+# Composed letters in lower case, one at a time: none looks at its neighbours.
+PLAIN = Sequence([NFC(), Lowercase()])
 # Words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 # Characters of text whose tokens go back to Spark at once.
@@ -50,6 +54,24 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
+@cache
+def pattern(words: str) -> regex.Pattern:
+    """A pattern of words whose letters and digits are those that the tokenizers library knows.
+
+    The library and the ``regex`` package follow different versions of Unicode, and what one takes for a new letter is
+    an unknown sign for the other.
+    """
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    known = "".join(regex.findall(r"[\p{L}\p{N}]", every))
+    unknown = [*map(ord, Replace(Regex(r"[\p{L}\p{N}]"), "").normalize_str(known)), 0]
+    starts = [c for before, c in pairwise([0, *unknown]) if c - before != 1 and c]
+    stops = [c for c, after in pairwise(unknown) if after - c != 1]
+    signs = "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, stops, strict=True))
+    for kind in (r"\p{L}", r"\p{N}") if signs else ():
+        words = words.replace(kind, f"[{kind}--[{signs}]]")
+    return regex.compile(words, regex.V1)
+
+
 class Vocabulary:
     """Tokens and merges over symbols: one character per byte, and 256 more for bytes that end a word."""
 
@@ -160,9 +182,9 @@ class Encoder:
     def _chunk(self, chunk: str) -> bytes:
         """Token ids of a text without white space, as 32-bit integers."""
         if not chunk.isascii():
-            # Case is dropped one character at a time: no letter looks at its neighbours.
-            chunk = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        return b"".join(map(self._word, self.words.findall(chunk.lower() if chunk.isascii() else chunk)))
+            chunk = PLAIN.normalize_str(chunk)
+            return b"".join(map(self._word, pattern(WORDS).findall(chunk)))
+        return b"".join(map(self._word, self.words.findall(chunk.lower())))
 
     def encode(self, text: str | None) -> np.ndarray:
         parts = []
@@ -227,8 +249,10 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
     """Add the token ids of each text, an array of integers. ``path`` is the vocabulary's file on every machine.
 
     With ``decoded``, also add a column of that name with the text that the ids decode to. That needs half the Python
-    workers, and so half the memory, of a call of ``decode`` on the result.
+    workers, and so half the memory, of a call of ``decode`` on the result. Columns of the input that have the name of an
+    added column are replaced.
     """
+    docs = docs.drop(*({ids, decoded or ids} - {text}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +274,8 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids
 
 
 def decode(docs: DataFrame, path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the text of each row's token ids."""
+    """Add the text of each row's token ids. A column of its name is replaced."""
+    docs = docs.drop(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -133,7 +133,7 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(table_path(base, "labels")).where(~held_out).select("doc_id", "quality")
-    scored = quality.score(docs, quality.fit(docs.join(labels, "doc_id")))
+    scored = quality.score(docs, quality.fit(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 

@@ -87,9 +87,12 @@ def _holds(rule: tuple, prefix: str) -> Column:
     return out.cast("double")
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> list[tuple[float, tuple]]:
-    """Weighted rules from labelled texts; the first entry is the constant, without a rule."""
-    rows = labelled.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(key), key).limit(TRAINING_ROWS)
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> list[tuple[float, tuple]]:
+    """Weighted rules from the labelled texts; the first entry is the constant, without a rule."""
+    known = labels.where(F.col(label).isin(0, 1)).select(key, label).join(docs.select(key), key, "left_semi")
+    # So few ids that they reach every task, and no text is shuffled.
+    chosen = F.broadcast(materialize(known.orderBy(F.xxhash64(key), key).limit(TRAINING_ROWS)))
+    rows = docs.select(key, text).join(chosen, key)
     data = materialize(rows.select(F.col(label).cast("double").alias("label"), statistics(text).alias("s")).select("label", "s.*"))
     share = data.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):  # nothing to tell apart
@@ -104,6 +107,9 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
 
 
 def score(docs: DataFrame, rules: list[tuple[float, tuple]], text: str = "text", name: str = "score") -> DataFrame:
-    """Add the probability that a text is of good quality."""
-    total = sum((F.lit(w) * _holds(r, "quality_statistics.") for w, r in rules[1:]), F.lit(rules[0][0]))
-    return docs.withColumn("quality_statistics", statistics(text)).withColumn(name, 1 / (1 + F.exp(-total))).drop("quality_statistics")
+    """Add the probability that a text is of good quality. A column that has its ``name`` is replaced."""
+    total = sum((F.lit(w) * _holds(r, "statistics.") for w, r in rules[1:]), F.lit(rules[0][0]))
+    # The input stays apart, so that no column of it is mistaken for a statistic.
+    rows = docs.drop(name)
+    scored = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), statistics(F.col(f"`{text}`")).alias("statistics"))
+    return scored.select("row.*", (1 / (1 + F.exp(-total))).alias(name))

@@ -71,11 +71,13 @@ def _grow(sizes: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
 
 
 def shard(docs: DataFrame, size, limit: int, key: str = "doc_id") -> DataFrame:
-    """Add ``shard``, the name of each row's shard: ``s`` and the hash bits that lead to it.
+    """Add ``shard``, the name of each row's shard: ``s`` and the hash bits that lead to it. A column of that name is replaced.
 
     ``size`` is the column expression of a row's bytes, ``limit`` the bytes a shard may hold.
     """
-    rows = docs.withColumn("shard_hash", F.xxhash64(F.lit("shard"), key)).withColumn("shard_bytes", size)
+    # The input's columns stay apart from those that are added on the way.
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"])
+    rows = docs.select(own.alias("shard_row"), F.xxhash64(F.lit("shard"), F.col(f"`{key}`")).alias("shard_hash"), size.alias("shard_bytes"))
     found = _grow(rows.select("shard_hash", "shard_bytes"), limit)
     for n, (bits, cells) in enumerate(found):
         cells = cells.select(F.col("cell").alias(f"shard_cell{n}"), F.struct("level", "chain").alias(f"shard_end{n}"))
@@ -86,10 +88,9 @@ def shard(docs: DataFrame, size, limit: int, key: str = "doc_id") -> DataFrame:
     # bin() of a hash with a leading 1 added to its top 63 bits would overflow, so halves are written separately.
     bits64 = F.concat(*[F.lpad(F.bin(F.shiftrightunsigned("shard_hash", s).bitwiseAND(0xFFFFFFFF)), 32, "0") for s in (32, 0)])
     rows = rows.withColumn("shard_end", end).withColumn("shard", F.concat(F.lit("s"), F.substring(bits64, F.lit(1), F.col("shard_end.level"))))
-    own = [F.col(f"`{c}`") for c in docs.columns]
     if not any(cells.where("chain").take(1) for _, cells in found):
-        return rows.select(*own, "shard")
-    return rows.where("not shard_end.chain").select(*own, "shard").unionByName(_chains(rows.where("shard_end.chain"), limit).select(*own, "shard"))
+        return rows.select("shard_row.*", "shard")
+    return rows.where("not shard_end.chain").select("shard_row.*", "shard").unionByName(_chains(rows.where("shard_end.chain"), limit).select("shard_row.*", "shard"))
 
 
 def _chains(rows: DataFrame, limit: int) -> DataFrame:
@@ -98,12 +99,12 @@ def _chains(rows: DataFrame, limit: int) -> DataFrame:
     Rows are laid end to end in the order in which the written table holds them. A shard takes the rows that
     start within half a limit; rows over half a limit have a shard each.
     """
-    rows = materialize(rows).withColumn("shard_part", F.spark_partition_id()).withColumn("shard_row", F.monotonically_increasing_id())
+    rows = materialize(rows).withColumn("shard_part", F.spark_partition_id()).withColumn("shard_number", F.monotonically_increasing_id())
     rows = materialize(rows)
     small = F.when(F.col("shard_bytes") * 2 <= limit, F.col("shard_bytes")).otherwise(0)
     before = Window.partitionBy("shard").orderBy("shard_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("shard", "shard_part").agg(F.sum(small).alias("sum")).select("shard", "shard_part", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("shard_offset"))
-    within = Window.partitionBy("shard", "shard_part").orderBy("shard_row").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("shard", "shard_part").orderBy("shard_number").rowsBetween(Window.unboundedPreceding, 0)
     place = F.floor((F.col("shard_offset") + F.sum(small).over(within) - small) * 2 / limit).cast("string")
-    link = F.when(F.col("shard_bytes") * 2 > limit, F.concat(F.lit("row"), F.col("shard_row").cast("string"))).otherwise(place)
+    link = F.when(F.col("shard_bytes") * 2 > limit, F.concat(F.lit("row"), F.col("shard_number").cast("string"))).otherwise(place)
     return rows.join(offsets, ["shard", "shard_part"]).withColumn("shard_link", link).withColumn("shard", F.concat_ws("-", "shard", "shard_link"))

@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlantern.llm.bpe import Vocabulary
+from adlantern.llm.bpe import Vocabulary, pattern
 
 # How byte-level vocabularies with leading spaces split text.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,7 +92,7 @@ class Counter:
 
     def _word(self, word: str) -> int:
         parts = self.special.split(word)
-        return len(parts) - 1 + sum(self.transducer.count(p) for part in parts for p in self.pieces.findall(part))
+        return len(parts) - 1 + sum(self.transducer.count(p) for part in parts for p in (self.pieces if part.isascii() else pattern(PIECES)).findall(part))
 
     def _sum(self, words: list[str]) -> int:
         for word in [w for w in {*words} if w not in self.known]:

@@ -248,7 +248,7 @@ def test_quality_rules_tell_shouting_from_prose(spark):
     prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(40))
     rows = [(i, prose() if i % 3 else prose().upper(), float(i % 3 > 0)) for i in range(200)] + [(900, None, None), (901, "", 1.0)]
     table = docs(spark, rows, "doc_id long, text string, quality double")
-    scored = {r.doc_id: r.score for r in quality.score(table, quality.fit(table)).collect()}
+    scored = {r.doc_id: r.score for r in quality.score(table.drop("quality"), quality.fit(table.drop("quality"), table)).collect()}
     assert all((scored[i] >= 0.7) == (i % 3 > 0) for i in range(200)) and 0 <= scored[900] <= 1
 
 
@@ -258,7 +258,9 @@ def test_empty_tables(spark):
     assert substrings.remove_repeats(none).count() == 0
     assert mixing.mix(none, [(1.0, 1.0)]).count() == 0
     assert sharding.shard(none, F.length("text"), 10).count() == 0
-    assert quality.score(none, quality.fit(none.withColumn("quality", F.lit(1)))).count() == 0
+    assert quality.score(none, quality.fit(none, none.withColumn("quality", F.lit(1)))).count() == 0
     assert embeddings.near_duplicates(docs(spark, [], "vec_id long, embedding array<float>, label int")).count() == 0
     rules = docs(spark, [("org", "/", "allow")], "host string, path string, verdict string")
     assert url_rules.judge(docs(spark, [], "id long, url string"), rules, "id").count() == 0
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        assert bpe.decode(bpe.encode(none, vocabulary(name)), vocabulary(name)).count() == 0

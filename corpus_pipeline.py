@@ -21,7 +21,7 @@ PASSAGE_BYTES = 200
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents of poor quality, by rules learned from the labelled ones."""
     labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "quality")
-    rules = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    rules = quality.fit(docs, labels)
     return quality.score(docs, rules, name="quality_score").where(F.col("quality_score") >= jobs.GOOD_QUALITY).select(*docs.columns)
 
 

@@ -13,12 +13,13 @@ files go under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import SparkSession
 
 from adlantern.plans.reports import run_attribution_job
 from adlantern.schemas import DEFAULT_GAP_SECONDS
-from adlantern.session import run_dir
+from adlantern.session import shared_dir
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--debug", action="store_true", help="print the stage row counts")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("adlantern").getOrCreate()
-    work = run_dir(spark, "job")
+    # Runs with the same outputs share a work folder, so a run after a stopped one replaces what that left.
+    outputs = hashlib.sha256(f"{args.events_out}\n{args.users_out}".encode()).hexdigest()
+    work = f"{shared_dir(spark)}/job/{outputs}"
     report = run_attribution_job(spark, args.events, args.impressions, args.events_out, args.users_out, work, args.gap, args.debug)
     if args.debug:
         spark.read.parquet(f"{work}/stage_counts").show(truncate=False)

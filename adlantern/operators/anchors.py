@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlantern.functions.keys import join_null_safe
 from adlantern.functions.timeutil import floor_div, floor_to, plus
 from adlantern.schemas import DEFAULT_GAP_SECONDS, KEY
 
@@ -259,6 +260,11 @@ def label_anchors(
         raise ValueError("block_seconds must be at least the gap")
     keys = list(keys)
     times = events if reduced else key_times(events, keys, time_col)
+    if gap == 0:  # every time is an anchor
+        labelled = times.select(*keys, time_col, "rows", F.col(time_col).alias("anchor"))
+        return labelled if lookup is None else join_null_safe(labelled, lookup, list(lookup_keys or []), "left").select(
+            *keys, time_col, "rows", "anchor", *[c for c in lookup.columns if c not in (lookup_keys or [])]
+        )
     key_fields = [times.schema[k] for k in keys]
     blocks = _blocks(times, keys, time_col, width, gap)
     incoming = _incoming_anchors(blocks, key_fields, gap, width)

@@ -64,10 +64,10 @@ def load_feed_tables(lines: DataFrame, target: str) -> None:
 
 
 def load_manifest(spark: SparkSession, target: str) -> DataFrame:
-    """Rows per table and day in the loaded tables."""
-    parts = []
+    """Rows per table and day in the loaded tables. Loads that are not in the ledger are unfinished and do not count."""
+    parts, finished = [], spark.read.schema("path string, load int").parquet(f"{target}/files").select("load").distinct()
     for name in ("events", "impressions"):
-        t = spark.read.schema("day date, load int").parquet(f"{target}/{name}")
+        t = spark.read.schema("day date, load int").parquet(f"{target}/{name}").join(finished, "load", "left_semi")
         parts.append(t.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "day", "rows"))
     return parts[0].unionByName(parts[1])
 

@@ -12,13 +12,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlantern.functions.timeutil import floor_to, utc_day
 from adlantern.operators.quality import event_problems
 from adlantern.schemas import DEFAULT_GAP_SECONDS, EVENT_COLUMNS, PAIR, REPORT_KEY
+from adlantern.session import materialize
 from adlantern.sources import feed as FD
 from adlantern.streaming.attribution_state import CHANGES, attribution_changes
 
@@ -133,31 +134,36 @@ def validation_stream(events: DataFrame, target: str, checkpoint: str, available
 
 
 def read_feed_files(spark: SparkSession, landing: str, file_id: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Stream of feed lines from whole files landing under ``landing``.
+    """Stream of the lines of feed files that land under ``landing``, with the part of the file that each comes from.
 
-    Each new file is read once as a whole and split into numbered lines; the
-    file source's log in the checkpoint remembers which files were taken.
-    ``file_id`` maps the file's full path to the feed path (default: the path
-    relative to ``landing``).
+    The file source's log in the checkpoint remembers which files were taken. ``file_id`` maps
+    the file's full path to the feed path (default: the path relative to ``landing``).
     """
-    files = spark.readStream.option("recursiveFileLookup", "true").text(landing, wholetext=True)
+    lines = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").text(landing)
     full = F.col("_metadata.file_path")
     root = re.escape(landing.rstrip("/").split(":", 1)[-1].lstrip("/"))
     # file paths arrive as URIs: cut the landing folder and undo the URI escaping
     path = file_id(full) if file_id else F.url_decode(F.regexp_extract(full, "^.*?" + root + "/(.*)$", 1))
-    lines = files.select(path.alias("path"), F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"), F.col("value"))
-    last = F.size(F.split(F.col("value"), "\n", -1)) - 1
-    ends_with_newline = F.col("value").endswith("\n")
-    return lines.where(~(ends_with_newline & (F.col("pos") == last))).select(
-        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    return lines.select(path.alias("path"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, line`` of whole files that may be read in several parts.
+
+    Lines are counted in each part. The parts before it, of which a file has few, say where its numbers start.
+    """
+    rows = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
+    parts = rows.groupBy("path", "part").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("path", "part", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    return rows.join(offsets, ["path", "part"]).select("path", (F.col("row") + F.col("offset")).cast("int").alias("line_no"), "line")
 
 
 def event_feed_stream(lines: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Load event feed lines into ``target/events`` and quarantine the rest in ``target/quarantine``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = FD.parse_feed(batch, FD.EVENT_FEED).persist()
+        parsed = FD.parse_feed(number_lines(batch), FD.EVENT_FEED).persist()
         try:
             loaded = parsed.where(F.col("status") == "loaded").select("path", "line_no", *[n for n, _ in FD.EVENT_FEED.columns])
             rejected = parsed.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")

@@ -154,6 +154,23 @@ def test_command_line_job_with_stage_counts(spark):
     assert {tuple(r) for r in read_report_csv(spark, f"{d}/us", REPORT).collect()} == {(7, "click", 2), (7, "purchase", 1), (8, "visit", 1)}
 
 
+def test_a_rerun_replaces_the_work_files_of_a_stopped_job(spark, monkeypatch):
+    from adlantern import cli
+
+    d = _scratch()
+    _write_lines(f"{d}/events.csv", SET_C_EVENTS)
+    _write_lines(f"{d}/impressions.csv", SET_C_IMPRESSIONS)
+    monkeypatch.setattr(cli, "shared_dir", lambda spark: d)
+    job = [f"{d}/events.csv", f"{d}/impressions.csv", f"{d}/ev", f"{d}/us"]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr("adlantern.plans.reports.write_csv", lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+        cli.main(job)
+    left = {*glob.glob(f"{d}/job/*/report/part-*")}
+    cli.main(job)
+    now = {*glob.glob(f"{d}/job/*/report/part-*")}
+    assert left and now and not left & now and len(glob.glob(f"{d}/job/*")) == 1
+
+
 def test_empty_report_exports_one_file_with_only_a_header(spark):
     d = _scratch()
     write_single_csv(spark.createDataFrame([], REPORT), f"{d}/one", ["advertiser_id", "event_type"])
@@ -204,3 +221,12 @@ def test_a_stopped_feed_load_leaves_no_row_twice(spark, tmp_path, monkeypatch, s
     for _ in range(2):
         load_feed_tables(table, str(tmp_path))
         assert [(r.table_name, r.rows) for r in load_manifest(spark, str(tmp_path)).collect()] == [("events", 1)]
+
+
+def test_an_unfinished_load_is_not_shown(spark, tmp_path):
+    schema = "path string, line_no int, line string"
+    load_feed_tables(spark.createDataFrame([("events/a.csv", 1, "100,e1,1,u,click")], schema), str(tmp_path))
+    shown = load_manifest(spark, str(tmp_path)).collect()
+    # What a load leaves that stops before its ledger.
+    spark.read.parquet(f"{tmp_path}/events/load=1").write.partitionBy("day").parquet(f"{tmp_path}/events/load=2")
+    assert load_manifest(spark, str(tmp_path)).collect() == shown

@@ -194,3 +194,22 @@ def test_feed_files_are_split_into_numbered_lines(spark):
     assert loaded == [("events/2025-03-01/batch-1.csv", 2, "e"), ("events/2025-03-01/batch-1.csv", 4, "f")]
     rejected = [(r.line_no, r.reason) for r in spark.read.parquet(f"{work}/out/quarantine").collect()]
     assert rejected == [(1, "bad_number")]
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    os.makedirs(f"{work}/landing")
+    files = {name: [f"{name} line {n}" + "x" * (n % 50) for n in range(size)] for name, size in (("a.csv", 3000), ("b.csv", 1), ("c.csv", 700))}
+    for name, lines in files.items():
+        with open(f"{work}/landing/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n" * (name != "c.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        found: list = []
+        query = J.read_feed_files(spark, f"{work}/landing").writeStream.foreachBatch(lambda b, n: found.extend([b.select("path", "part").distinct().count(), *J.number_lines(b).collect()]))
+        query.option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] > 10
+    assert sorted(map(tuple, found[1:])) == sorted((name, n + 1, line) for name, lines in files.items() for n, line in enumerate(lines))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
@@ -181,10 +182,12 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> bytes:
         """Token ids of a text without white space, as 32-bit integers."""
-        if not chunk.isascii():
-            chunk = PLAIN.normalize_str(chunk)
-            return b"".join(map(self._word, pattern(WORDS).findall(chunk)))
-        return b"".join(map(self._word, self.words.findall(chunk.lower())))
+        if chunk.isascii():
+            return b"".join(map(self._word, self.words.findall(chunk.lower())))
+        if chunk.isprintable():  # only old characters, on which all versions of Unicode agree
+            chunk = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+            return b"".join(map(self._word, self.words.findall(chunk)))
+        return b"".join(map(self._word, pattern(WORDS).findall(PLAIN.normalize_str(chunk))))
 
     def encode(self, text: str | None) -> np.ndarray:
         parts = []

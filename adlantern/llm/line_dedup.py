@@ -40,9 +40,6 @@ KEY = ["k1", "k2"]
 # Buckets of a filter, marks per bucket, and the share of them that may be in use.
 BUCKETS, SLOTS, FULL = 1 << 18, 4, 0.75
 
-# Keys that are looked up without a shuffle.
-FREQUENT = 1000
-
 
 class Index(NamedTuple):
     filters: DataFrame  # shard, filter
@@ -170,7 +167,8 @@ def add(docs: DataFrame, index: Index | None = None, key: str = "doc_id", text:
         filters, shards, keys = _build(counts)
         return Index(filters, new, counts.where("first != last"), shards, keys)
     held = materialize(_through_filters(index.filters, counts, index.shards, "holds").where("held").select(*KEY))
-    before = materialize(_counted(index.references.join(held, KEY, "left_semi")))
+    # Counted first, a line that many documents hold is one row of the join.
+    before = materialize(_counted(index.references).join(held, KEY))
     both = before.unionByName(counts).groupBy(*KEY).agg(F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max("last").alias("last"))
     shared = materialize(index.shared.join(held, KEY, "left_anti").unionByName(both.where("first != last")))
     references = index.references.unionByName(new)
@@ -187,7 +185,7 @@ def remove(ids: DataFrame, index: Index, key: str = "doc_id") -> Index:
     gone = materialize(ids.select(F.col(f"`{key}`").cast("long").alias("id")).distinct())
     touched = materialize(index.references.join(gone, "id", "left_semi").select(*KEY).distinct())
     references = materialize(index.references.join(gone, "id", "left_anti").select(index.references.columns))
-    counts = materialize(_counted(references.join(touched, KEY, "left_semi")))
+    counts = materialize(_counted(references).join(touched, KEY))
     shared = materialize(index.shared.join(touched, KEY, "left_anti").unionByName(counts.where("first != last")))
     unheld = touched.join(counts, KEY, "left_anti")
     filters = materialize(_through_filters(index.filters, unheld, index.shards, "forget"))
@@ -197,11 +195,7 @@ def remove(ids: DataFrame, index: Index, key: str = "doc_id") -> Index:
 def drop_repeats(docs: DataFrame, index: Index, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept``, the text without repeated lines, to documents that the index holds."""
     docs = docs.drop("n_lines", "n_dropped", "kept")
-    # The most frequent keys reach every task, so that no task gets all lines of one of them.
-    shared = index.shared.select(*KEY, "first")
-    frequent = F.broadcast(materialize(index.shared.orderBy(F.desc("lines"), *KEY).limit(FREQUENT).select(shared.columns)))
-    others = index.references.join(frequent, KEY, "left_anti").join(shared, KEY)
-    repeated = index.references.join(frequent, KEY).unionByName(others).where("id != first")
+    repeated = index.references.join(index.shared.select(*KEY, "first"), KEY).where("id != first")
     dropped = repeated.groupBy("id", "version").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").cast("long").alias("id"), _version(text).alias("version"))
     rows = rows.join(dropped, ["id", "version"], "left").select("row", F.coalesce("dropped", F.array()).alias("dropped"), _lines(f"row`.`{text}").alias("lines"))

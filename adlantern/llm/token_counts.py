@@ -92,7 +92,7 @@ class Counter:
 
     def _word(self, word: str) -> int:
         parts = self.special.split(word)
-        return len(parts) - 1 + sum(self.transducer.count(p) for part in parts for p in (self.pieces if part.isascii() else pattern(PIECES)).findall(part))
+        return len(parts) - 1 + sum(self.transducer.count(p) for part in parts for p in (self.pieces if part.isascii() or part.isprintable() else pattern(PIECES)).findall(part))
 
     def _sum(self, words: list[str]) -> int:
         for word in [w for w in {*words} if w not in self.known]:

@@ -11,8 +11,9 @@ count of leading zeros and ten bits behind them. Then
    by chance, may reach the threshold within five standard errors. Each is first compared with one
    document of its band, chosen at random per band, which settles most groups of copies. Where a band
    still holds several families, all its documents of different families are compared, in pairs of blocks;
-4. links are confirmed on the full sets of shingles, between all members of a family. Large
-   families are compared in pairs of blocks, and each pair of blocks gives one link per document.
+4. links are confirmed on the full sets of shingles. A family is cut into blocks, and a few of its members
+   join every block, so that copies link up across blocks though each text is sent once. Only
+   documents outside the largest group found so are then compared with the whole family, in pairs of blocks.
 
 Words are runs of characters other than the space and ASCII controls from tab to
 carriage return; only A-Z are lower-cased. A text of fewer words than a shingle has one
@@ -42,6 +43,8 @@ EMPTY = 0xFFFF
 CHANCE = 2.0**-MANTISSA_BITS / 3
 # Documents of a family in one block, and shingles that are counted at once.
 BLOCK = 1000
+# Members of a large family that join each of its blocks, on average.
+PROBES = 16
 COLUMNS = 4096
 # Documents of a block whose registers are compared at once with the other block.
 ROWS = 32
@@ -159,16 +162,39 @@ def _compare(batches: Iterator[pd.DataFrame], links: Callable[[pd.DataFrame], pd
         yield links(held[1])
 
 
+def _by_unit(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each pair of blocks together."""
+    return rows.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+
+
 def _in_pairs(members: DataFrame, *columns: str) -> DataFrame:
-    """Each member of a component once for each pair of blocks that it belongs to, sorted by pair."""
-    block, other = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
-        members.select("component", "id", *columns, block, other)
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .drop("other")
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
+    """Each member of a component once for each pair of its ``block`` with one of the first ``others`` blocks, sorted by pair."""
+    other = F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("other")
+    paired = members.select("component", "id", *columns, "block", other)
+    return _by_unit(paired.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other"))
+
+
+def _block(blocks: str | F.Column) -> F.Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large families that are not all connected, in blocks. The first blocks hold those outside the largest group.
+
+    Two documents of the largest group need no comparison, so its blocks only meet these first ones.
+    """
+    large = members.where(F.col("n") > BLOCK).select(F.col("component").alias("family"), "id")
+    grouped = large.join(groups, F.col("id") == F.col("node"), "left").select("family", "id", F.coalesce("component", "id").alias("group"))
+    sizes = grouped.groupBy("family", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    blocks = [F.ceil(n / BLOCK).cast("int").alias(name) for n, name in ((F.col("n") - F.col("top.n"), "outside"), (F.col("top.n"), "inside"))]
+    placed = grouped.join(counted(largest.select("family", F.col("top.group").alias("main"), *blocks)), "family")
+    inside = F.col("group") == F.col("main")
+    return placed.select(
+        F.col("family").alias("component"),
+        "id",
+        F.when(inside, F.col("outside") + _block("inside")).otherwise(_block("outside")).alias("block"),
+        F.when(inside, F.col("outside")).otherwise(F.col("outside") + F.col("inside")).alias("others"),
     )
 
 
@@ -197,16 +223,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     # In a band of two documents, the pair has been compared.
     placed = banded.join(families, F.col("id") == F.col("node"), "left").select("id", F.col("band").alias("component"), F.coalesce("component", "id").alias("family"))
     mixed = placed.groupBy("component").agg(F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("n > 2 and low != high")
-    mixed = counted(mixed.select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    joined = _in_pairs(placed.join(mixed, "component").join(regs, "id"), "family", "registers").mapInPandas(
+    mixed = counted(mixed.select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("others")))
+    joined = _in_pairs(placed.join(mixed, "component").withColumn("block", _block("others")).join(regs, "id"), "family", "registers").mapInPandas(
         lambda b: _compare(b, lambda rows: _join_families(rows, percent)), "a long, b long"
     )
     families = components(families.toDF("a", "b").unionByName(joined))
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
     members = counted(families.join(sizes, "component").withColumnRenamed("node", "id"))
-    # Each document meets every block of its family; each pair of blocks is one unit of work.
-    links = _in_pairs(docs.join(members, "id"), "text").mapInPandas(lambda b: _compare(b, lambda rows: _links(rows, words, percent)), "a long, b long")
-    groups = components(links)
+
+    def confirmed(units: DataFrame) -> DataFrame:
+        return units.mapInPandas(lambda b: _compare(b, lambda rows: _links(rows, words, percent)), "a long, b long")
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    everywhere = F.pmod(F.xxhash64("id", F.lit("probe")), "n") < PROBES
+    own = F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))).alias("low")
+    groups = components(confirmed(_by_unit(docs.join(members, "id").select("component", "id", "text", own).withColumn("high", F.col("low")))))
+    apart = counted(_apart(members, groups))
+    if not apart.isEmpty():
+        groups = components(groups.toDF("a", "b").unionByName(confirmed(_in_pairs(docs.join(apart, "id"), "text"))))
     of_first = F.coalesce("component", "first", "id")
     return (
         signed.join(contents, "content", "left")

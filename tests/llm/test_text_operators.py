@@ -88,13 +88,16 @@ def test_cuts_leave_readable_text(spark):
     assert {r.doc_id: r.kept for r in out} == {1: "é" + text[41:], 2: "x", 3: ""}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize(("block", "probes"), [(1000, 16), (6, 1), (6, 0)])
+def test_near_duplicates_equal_brute_force(spark, block, probes, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    monkeypatch.setattr(minhash, "PROBES", probes)
     rng = random.Random(1)
     base = [[f"w{rng.randint(0, 999)}" for _ in range(80)] for _ in range(4)]
     rows = [(0, None), (1, ""), (2, "One two"), (3, "one  TWO"), (4, "é É")]
     for i in range(5, 80):
         words = list(rng.choice(base))
-        for _ in range(rng.randint(0, 4)):
+        for _ in range(rng.randint(0, 6)):
             words[rng.randint(0, 79)] = "new"
         rows.append((i, " ".join(words)))
     sets = {}

@@ -33,7 +33,7 @@ partitioned by time as well as key, so a hot key spreads across tasks.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -299,3 +299,87 @@ def label_anchors(
 
 def kept_times(labelled: DataFrame, time_col: str = "timestamp") -> DataFrame:
     return labelled.where(F.col(time_col) == F.col("anchor"))
+
+
+def _chains(times: Sequence[int], rows: Sequence[int], gap: int) -> tuple[list[int], list[int]]:
+    """For each time taken as an anchor: the last anchor that follows in the block, and the rows kept from there on."""
+    last, kept, after = list(times), list(rows), len(times)
+    for i in range(len(times) - 1, -1, -1):
+        while times[after - 1] > times[i] + gap:
+            after -= 1
+        if after < len(times):
+            last[i] = last[after]
+            kept[i] += kept[after]
+    return last, kept
+
+
+def _chains_at_gaps(frames: Iterator[pd.DataFrame], keys: Sequence[str], gaps: Sequence[int], width: int) -> Iterator[pd.DataFrame]:
+    for pdf in frames:
+        out = []
+        for key, block, times, rows in zip(pdf[list(keys)].itertuples(index=False, name=None), pdf["_block"], pdf["_ts"], pdf["_ns"]):
+            times, rows = times.tolist(), rows.tolist()
+            for gap in gaps:
+                last, kept = _chains(times, rows, gap)
+                # An anchor before the block reaches only these times.
+                reached = bisect_left(times, int(block) * width + gap)
+                out.append((*key, block, gap, sum(rows), times[:reached], last[: reached + 1], kept[: reached + 1]))
+        yield pd.DataFrame(out, columns=[*keys, "_block", "gap", "events", "_starts", "_last", "_rows"])
+
+
+def _kept_in_order(frames: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Rows kept in each block, given the last anchor before it. Blocks arrive sorted by key, gap and time."""
+    current, anchor = None, None
+    for pdf in frames:
+        found = []
+        for key, gap, starts, last, kept in zip(_key_values(pdf, keys), pdf["gap"], pdf["_starts"], pdf["_last"], pdf["_rows"]):
+            if (key, gap) != current:
+                current, anchor = (key, gap), None
+            first = 0 if anchor is None else bisect_right(starts, anchor + int(gap))
+            found.append(int(kept[first]) if first < len(kept) else 0)
+            if first < len(last):
+                anchor = int(last[first])
+        yield pdf[[*keys, "gap", "events"]].assign(kept=found)
+
+
+def kept_at_gaps(times: DataFrame, gaps: Sequence[int], keys: Sequence[str] = KEY, time_col: str = "timestamp", block_seconds: int | None = None) -> DataFrame:
+    """Rows (``events``) and kept rows (``kept``) at each of several gaps, as parts to be summed: ``(*keys, gap, events, kept)``.
+
+    ``times`` comes from :func:`key_times`. Blocks are built once, for the largest gap. Those without a neighbour in
+    reach are counted in the JVM. For the others, each block is walked once per gap, and only what an earlier anchor can change is
+    passed on to the step that goes through a key's blocks in order.
+    """
+    if not gaps or min(gaps) < 0:
+        raise ValueError("gaps must be given, and be >= 0")
+    keys, gaps = list(keys), sorted({int(g) for g in gaps})
+    width = int(block_seconds or default_block_seconds(gaps[-1]))
+    if width < gaps[-1]:
+        raise ValueError("block_seconds must be at least the largest gap")
+    key_fields = [times.schema[k] for k in keys]
+    blocks = _blocks(times, keys, time_col, width, gaps[-1])
+    flat = [F.col(f"_k.`{k}`").alias(k) for k in keys]
+    linked = F.coalesce(F.col("_dep"), F.lit(False)) | F.col("_tail")
+
+    def count(gap: int) -> F.Column:
+        start = F.struct(F.lit(None).cast("long").alias("last"), F.lit(0).cast("long").alias("kept"))
+
+        def step(acc, p):
+            take = acc["last"].isNull() | (p["t"] > plus(acc["last"], F.lit(gap).cast("long")))
+            return F.when(take, F.struct(p["t"].alias("last"), (acc["kept"] + p["n"]).alias("kept"))).otherwise(acc)
+
+        return F.struct(F.lit(gap).cast("long").alias("gap"), F.aggregate("_pts", start, step)["kept"].alias("kept"))
+
+    events = F.aggregate("_pts", F.lit(0).cast("long"), lambda n, p: n + p["n"]).alias("events")
+    alone = blocks.where(~linked).select(*flat, events, F.inline(F.array(*map(count, gaps)))).select(*keys, "gap", "events", "kept")
+
+    def part(*names: str, kind: T.DataType) -> list[T.StructField]:
+        return [T.StructField(n, kind) for n in names]
+
+    points = [F.transform("_pts", lambda p: p["t"]).alias("_ts"), F.transform("_pts", lambda p: p["n"]).alias("_ns")]
+    longs = T.ArrayType(T.LongType(), False)
+    chains = blocks.where(linked).select(*flat, "_block", *points).mapInPandas(
+        lambda frames: _chains_at_gaps(frames, keys, gaps, width),
+        T.StructType(key_fields + part("_block", "gap", "events", kind=T.LongType()) + part("_starts", "_last", "_rows", kind=longs)),
+    )
+    ordered = chains.repartition(*keys, "gap").sortWithinPartitions(*keys, "gap", "_block")
+    out = T.StructType(key_fields + part("gap", "events", "kept", kind=T.LongType()))
+    return alone.unionByName(ordered.mapInPandas(lambda frames: _kept_in_order(frames, keys), out))

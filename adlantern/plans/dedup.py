@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlantern.functions.keys import join_null_safe
 from adlantern.operators import attribution as A
 from adlantern.operators.analysis import weighted
-from adlantern.operators.anchors import key_times, label_anchors
+from adlantern.operators.anchors import kept_at_gaps, key_times
 from adlantern.schemas import DEFAULT_GAP_SECONDS, ONE_DAY_SECONDS, REPORT_KEY
 from adlantern.sources.tables import read_events
 
@@ -53,23 +53,9 @@ def dedup_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_gap_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """Timed rows and kept rows per event type at several gaps, to choose the gap.
-
-    The reduction to distinct (key, time) is shared by every gap.
-    """
-    times = key_times(read_events(spark, base))
-    parts = []
-    for gap in SWEEP_GAPS:
-        lab = label_anchors(times, gap, reduced=True)
-        parts.append(
-            lab.groupBy("event_type").agg(
-                F.sum("rows").cast("long").alias("events"), weighted(F.col("timestamp") == F.col("anchor")).alias("kept")
-            ).select(F.lit(gap).cast("long").alias("gap_seconds"), "event_type", "events", "kept")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Timed rows and kept rows per event type at several gaps, to choose the gap. Events are read and grouped once for all gaps."""
+    counts = kept_at_gaps(key_times(read_events(spark, base)), SWEEP_GAPS)
+    return counts.groupBy(F.col("gap").alias("gap_seconds"), "event_type").agg(F.sum("events").alias("events"), F.sum("kept").alias("kept"))
 
 
 def burst_size_histogram(spark: SparkSession, base: str) -> DataFrame:

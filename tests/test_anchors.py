@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlantern.operators import attribution as A
-from adlantern.operators.anchors import _class_table, label_anchors
+from adlantern.operators.anchors import _class_table, kept_at_gaps, key_times, label_anchors
 from tests import model
 from tests.conftest import make_events, make_impressions
 
@@ -90,3 +90,16 @@ def test_attribution_matches_model(spark):
     assert _rows(got) == Counter(model.attributed(rows, imps, 60))
     un = A.unattributed_events(ev, im, 60)
     assert _rows(un) + _rows(got) == Counter(model.kept(rows, 60))
+
+
+@pytest.mark.parametrize("width", [None, 300, 1000])
+def test_kept_rows_at_several_gaps_match_model(spark, width):
+    # One key never pauses, so that its blocks depend on each other at every gap; negative times and far ones too.
+    rows = _random_events(seed=21, n=900, span=9000) + [(t, None, 9, "bot", "click") for t in range(-4000, 4000, 7)]
+    rows += [(2**63 - 1, None, 1, "u0", "click"), (-(2**63), None, 1, "u0", "click"), (2**62, None, 1, "u0", None)]
+    gaps = (0, 5, 60, 300)
+    parts = kept_at_gaps(key_times(make_events(spark, rows)), gaps, block_seconds=width)
+    got = parts.groupBy("gap", "user_id", "advertiser_id", "event_type").agg(F.sum("events"), F.sum("kept"))
+    timed = Counter((r[3], r[2], r[4]) for r in rows if r[0] is not None)
+    want = {(g, *key): (n, Counter((r[3], r[2], r[4]) for r in kept)[key]) for g in gaps for kept in [model.kept(rows, g)] for key, n in timed.items()}
+    assert {tuple(r)[:4]: tuple(r)[4:] for r in got.collect()} == want

@@ -213,3 +213,40 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_parts(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found[0] > 10
     assert sorted(map(tuple, found[1:])) == sorted((name, n + 1, line) for name, lines in files.items() for n, line in enumerate(lines))
+
+
+def _merge(spark, work, logs=("ev", "im")):
+    """As :func:`_run`, by merging large batches."""
+    streams = [spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/{name}") if name in logs else None for name, schema in (("ev", EVENTS), ("im", IMPRESSIONS))]
+    J.attribution_stream(*streams, f"{work}/out", f"{work}/ck", available_now=True, large_batches=True).awaitTermination()
+
+
+def _random_rows(seed, size):
+    """Made-up rows of a few users with nulls, ties, copies, and times beyond the range of dates."""
+    rng = random.Random(seed)
+
+    def time():
+        return rng.choice([None, -(2**62), 2**62]) if rng.random() < 0.03 else rng.randint(-9000, 200000) // rng.choice([1, 50])
+
+    def pair():
+        return rng.choice([1, 2, None]), rng.choice(["u", "v", "w", None])
+
+    events = [(time(), f"e{rng.randint(0, 3)}", *pair(), rng.choice(["click", "visit", None])) for _ in range(size)]
+    impressions = [(time(), a, 7, u) for a, u in (pair() for _ in range(size // 40))]
+    return events, impressions
+
+
+def test_large_batches_add_up_after_every_batch_and_a_repeated_one(spark):
+    work, events, impressions = tempfile.mkdtemp(prefix="/tmp/run-"), [], []
+    for seed in range(3):
+        more = _random_rows(seed, 400)
+        _land(spark, more[0], EVENTS, f"{work}/ev")
+        _land(spark, more[1], IMPRESSIONS, f"{work}/im")
+        events, impressions = events + more[0], impressions + more[1]
+        _merge(spark, work)
+        _expect(spark, work, events, impressions)
+    last = max(int(n) for n in os.listdir(f"{work}/ck/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{work}/ck/commits/{name}")
+    _merge(spark, work)  # without its commit, the last batch runs again
+    _expect(spark, work, events, impressions)

@@ -12,9 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from adlantern.functions.timeutil import utc_day
 from adlantern.operators import attribution as A
 from adlantern.operators import reports as R
-from adlantern.schemas import EVENTS, IMPRESSIONS
+from adlantern.schemas import EVENTS, IMPRESSIONS, REPORT_KEY
 from adlantern.streaming import jobs as J
 from adlantern.streaming.attribution_state import COLUMNS, PairAttribution
 from tests.conftest import make_events, make_impressions
@@ -250,3 +251,6 @@ def test_large_batches_add_up_after_every_batch_and_a_repeated_one(spark):
         os.remove(f"{work}/ck/commits/{name}")
     _merge(spark, work)  # without its commit, the last batch runs again
     _expect(spark, work, events, impressions)
+    annotated = A.annotate(make_events(spark, events), make_impressions(spark, impressions))
+    daily = R.attribution_report(annotated.withColumn("day", utc_day("timestamp")), ("day", *REPORT_KEY))
+    assert _rows(J.current_daily_report(spark, f"{work}/out")) == _rows(daily)

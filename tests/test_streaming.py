@@ -254,3 +254,12 @@ def test_large_batches_add_up_after_every_batch_and_a_repeated_one(spark):
     annotated = A.annotate(make_events(spark, events), make_impressions(spark, impressions))
     daily = R.attribution_report(annotated.withColumn("day", utc_day("timestamp")), ("day", *REPORT_KEY))
     assert _rows(J.current_daily_report(spark, f"{work}/out")) == _rows(daily)
+
+
+def test_a_large_batch_keeps_no_state_for_each_pair(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    _land(spark, [(n, "e", 1, f"u{n}", "click") for n in range(3000)], EVENTS, f"{work}/ev")
+    _land(spark, [(0, 1, 7, f"u{n}") for n in range(3000)], IMPRESSIONS, f"{work}/im")
+    _merge(spark, work)
+    assert not os.path.exists(f"{work}/ck/state")
+    assert [tuple(r) for r in J.current_report(spark, f"{work}/out").collect()] == [(1, "click", 3000, 3000)]

@@ -263,3 +263,12 @@ def test_a_large_batch_keeps_no_state_for_each_pair(spark):
     _merge(spark, work)
     assert not os.path.exists(f"{work}/ck/state")
     assert [tuple(r) for r in J.current_report(spark, f"{work}/out").collect()] == [(1, "click", 3000, 3000)]
+
+
+def test_events_alone_are_deduplicated_over_large_batches(spark):
+    work, events = tempfile.mkdtemp(prefix="/tmp/run-"), []
+    for rows in (LATE, EARLY):
+        _land(spark, rows, EVENTS, f"{work}/ev")
+        events = events + rows
+        _merge(spark, work, ["ev"])
+        assert _rows(J.kept_events(spark, f"{work}/out")) == _rows(A.dedup_events(make_events(spark, events)))

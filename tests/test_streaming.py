@@ -272,3 +272,13 @@ def test_events_alone_are_deduplicated_over_large_batches(spark):
         events = events + rows
         _merge(spark, work, ["ev"])
         assert _rows(J.kept_events(spark, f"{work}/out")) == _rows(A.dedup_events(make_events(spark, events)))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_impressions_alone_are_counted_over_batches(spark, large):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    for rows in ([(50, 1, 7, "u"), (None, 1, 7, "v")], [(40, 1, 7, "u"), (60, 1, 7, "u"), (5, None, 7, None)]):
+        _land(spark, rows, IMPRESSIONS, f"{work}/im")
+        stream = spark.readStream.schema(IMPRESSIONS).parquet(f"{work}/im")
+        J.attribution_stream(None, stream, f"{work}/out", f"{work}/ck", available_now=True, large_batches=large).awaitTermination()
+    assert _rows(J.first_impressions(spark, f"{work}/out")) == Counter([("u", 1, 40, False, 3), ("v", 1, None, True, 1), (None, None, 5, False, 1)])

@@ -254,6 +254,9 @@ def test_large_batches_add_up_after_every_batch_and_a_repeated_one(spark):
     annotated = A.annotate(make_events(spark, events), make_impressions(spark, impressions))
     daily = R.attribution_report(annotated.withColumn("day", utc_day("timestamp")), ("day", *REPORT_KEY))
     assert _rows(J.current_daily_report(spark, f"{work}/out")) == _rows(daily)
+    hours = Counter((t // 3600 * 3600, a, kind) for t, _, a, _, kind in A.attributed_events(make_events(spark, events), make_impressions(spark, impressions)).collect())
+    found = {(r.window_start, r.advertiser_id, r.event_type): r.event_count for r in J.current_hourly_counts(spark, f"{work}/out").collect()}
+    assert found == dict(hours)
 
 
 def test_a_large_batch_keeps_no_state_for_each_pair(spark):

@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -17,6 +18,7 @@ from adlantern.operators import attribution as A
 from adlantern.operators import reports as R
 from adlantern.schemas import EVENTS, IMPRESSIONS, REPORT_KEY
 from adlantern.streaming import jobs as J
+from adlantern.streaming.attribution_merge import MERGED, Scan, merged_changes
 from adlantern.streaming.attribution_state import COLUMNS, PairAttribution
 from tests.conftest import make_events, make_impressions
 from tests.test_rules import SET_C_EVENTS, SET_C_IMPRESSIONS
@@ -285,3 +287,23 @@ def test_impressions_alone_are_counted_over_batches(spark, large):
         stream = spark.readStream.schema(IMPRESSIONS).parquet(f"{work}/im")
         J.attribution_stream(None, stream, f"{work}/out", f"{work}/ck", available_now=True, large_batches=large).awaitTermination()
     assert _rows(J.first_impressions(spark, f"{work}/out")) == Counter([("u", 1, 40, False, 3), ("v", 1, None, True, 1), (None, None, 5, False, 1)])
+
+
+def test_a_large_batch_is_merged_in_one_scan(spark):
+    batch = spark.createDataFrame([(False, "u", 1, 5, "e", "click")], "impression boolean, user_id string, advertiser_id int, timestamp long, event_id string, event_type string")
+    plan = merged_changes(batch, spark.createDataFrame([], MERGED), 60)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Window" not in plan  # a window would hold all rows of the busiest pair
+
+
+def _scan(rows, size):
+    """Changes of one user's rows (change, type, time, rows, kept, attributed), which arrive ``size`` at a time."""
+    scan, kept, attributed, users = Scan(60), [], [], []
+    for start in range(0, len(rows), size):
+        change, kind, time, count, had_kept, had_attributed = zip(*rows[start : start + size], strict=True)
+        n = len(change)
+        names = ["change", "event_type", "timestamp", "rows", "kept", "attributed", "user_id", "advertiser_id", "untimed"]
+        arrays = [pa.array(change), pa.array(kind, pa.string()), *map(pa.array, (time, count, had_kept, had_attributed)), pa.array(["u"] * n), pa.array([None] * n, pa.int32()), pa.nulls(n, pa.bool_())]
+        more = scan.changes(pa.RecordBatch.from_arrays(arrays, names))
+        kept, attributed, users = kept + more[0], attributed + more[1], users + scan.entered()
+    scan._close_key()
+    return kept, attributed, users + scan.entered()

@@ -307,3 +307,11 @@ def _scan(rows, size):
         kept, attributed, users = kept + more[0], attributed + more[1], users + scan.entered()
     scan._close_key()
     return kept, attributed, users + scan.entered()
+
+
+@pytest.mark.parametrize("size", [1, 2, 9])
+def test_a_scan_tells_on_which_days_a_user_enters_or_leaves(size):
+    day = 86400
+    # The new event at 50 replaces the one at 100, and the second day had no event before.
+    rows = [("impressions", None, 0, 1, 0, 0), ("event", "click", 50, 1, 0, 0), ("event", "click", 100, 1, 1, 1), ("event", "click", day, 1, 0, 0), ("event", "visit", day, 0, 1, 1)]
+    assert _scan(rows, size) == ([0, 1, -1, 1, -1], [0, 1, -1, 1, -1], [("u", None, "click", day, 1), ("u", None, "visit", None, -1), ("u", None, "visit", day, -1)])

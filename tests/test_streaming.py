@@ -315,3 +315,8 @@ def test_a_scan_tells_on_which_days_a_user_enters_or_leaves(size):
     # The new event at 50 replaces the one at 100, and the second day had no event before.
     rows = [("impressions", None, 0, 1, 0, 0), ("event", "click", 50, 1, 0, 0), ("event", "click", 100, 1, 1, 1), ("event", "click", day, 1, 0, 0), ("event", "visit", day, 0, 1, 1)]
     assert _scan(rows, size) == ([0, 1, -1, 1, -1], [0, 1, -1, 1, -1], [("u", None, "click", day, 1), ("u", None, "visit", None, -1), ("u", None, "visit", day, -1)])
+
+
+def test_a_scan_keeps_the_anchor_of_a_key_that_arrives_in_parts():
+    rows = [("event", None, 20 * n, 1, 0, 0) for n in range(4000)]
+    assert _scan(rows, 7) == ([int(n % 4 == 0) for n in range(4000)], [0] * 4000, [])

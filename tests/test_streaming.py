@@ -320,3 +320,14 @@ def test_a_scan_tells_on_which_days_a_user_enters_or_leaves(size):
 def test_a_scan_keeps_the_anchor_of_a_key_that_arrives_in_parts():
     rows = [("event", None, 20 * n, 1, 0, 0) for n in range(4000)]
     assert _scan(rows, 7) == ([int(n % 4 == 0) for n in range(4000)], [0] * 4000, [])
+
+
+def test_a_large_batch_writes_only_the_hours_that_change(spark):
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    _land(spark, [(0, 1, 7, "u")], IMPRESSIONS, f"{work}/im")
+    for hour in range(3):
+        _land(spark, [(3600 * hour, "e", 1, "u", "click")], EVENTS, f"{work}/ev")
+        _merge(spark, work)
+    written = spark.read.parquet(f"{work}/out/totals").where("change = 'event'")
+    assert sorted((r._batch, r.start, r.events) for r in written.collect()) == [(n, 3600 * n, 1) for n in range(3)]
+    assert sorted(tuple(r) for r in J.current_hourly_counts(spark, f"{work}/out").collect()) == [(3600 * n, 1, "click", 1) for n in range(3)]

@@ -193,29 +193,33 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     if length < 2 << ANCHOR_LOG2:
         raise ValueError(f"strings must have {2 << ANCHOR_LOG2} bytes or more")
     rows = docs.drop("removed", "kept")
-    rows = rows.select(F.col(key).cast("long").alias("id"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
-    docs = rows.select("id", F.col(f"row.`{text}`").alias("text"))
+    columns, key_type = rows.columns, rows.schema[key].dataType
+    rest = [F.col(f"`{c}`") for c in columns if c not in (key, text)]
+    # Texts are joined twice by ``doc``. Where a table has no other columns, both joins need the same rows, and Spark shuffles
+    # them once. For that, the id is in a struct, which is never null: the first join would filter null ids, and the second keeps them.
+    identified = F.struct(F.col(f"`{key}`").cast("long").alias("id")).alias("doc")
+    rows = rows.select(identified, F.col(f"`{text}`").alias("text"), *([F.struct(*rest).alias("rest")] if rest else []))
     found = "id long, start long, count long"
     runs = (
-        docs.mapInPandas(lambda b: _file(b, length), "anchor long, content long, id long, start int, count int, inner boolean, seen boolean")
+        rows.select("doc.id", "text").mapInPandas(lambda b: _file(b, length), "anchor long, content long, id long, start int, count int, inner boolean, seen boolean")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "content", "id", "start")
         .mapInPandas(_sift, f"{found}, anchor long, seen boolean")
     )
     by_doc = materialize(
-        runs.groupBy("id").agg(
+        runs.groupBy(F.struct("id").alias("doc")).agg(
             F.collect_list(F.when(F.col("seen"), F.struct("start", "count"))).alias("seen"),
             F.collect_list(F.when(~F.col("seen"), F.struct("start", "count", "anchor"))).alias("compare"),
         )
     )
     pieces = (
-        docs.join(by_doc.where(F.size("compare") > 0).select("id", "compare"), "id")
-        .select("id", F.encode("text", "utf-8").alias("text"), F.explode("compare").alias("run"))
+        rows.join(by_doc.where(F.size("compare") > 0).select("doc", "compare"), "doc")
+        .select("doc.id", F.encode("text", "utf-8").alias("text"), F.explode("compare").alias("run"))
         .select("run.anchor", "id", "run.start", F.expr(f"substring(text, int(run.start) + 1, int(run.count) + {length - 1})").alias("piece"))
     )
     strings = (
         pieces.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInPandas(lambda b: _compare(b, length), found)
-        .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("strings"))
+        .groupBy(F.struct("id").alias("doc")).agg(F.collect_list(F.struct("start", "count")).alias("strings"))
     )
 
     @F.pandas_udf(f"removed array<struct<start: long, stop: long>>, kept {'string' if readable else 'binary'}")
@@ -232,9 +236,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     # Otherwise a filter on the result would make Spark cut each text twice.
     cut = cut.asNondeterministic()
+    given = {key: F.col("doc.id").cast(key_type), text: F.col("text")}
     return (
-        rows.join(by_doc.select("id", "seen"), "id", "left")
-        .join(strings, "id", "left")
-        .select("row", cut(F.col(f"row.`{text}`"), "seen", "strings").alias("cut"))
-        .select("row.*", "cut.*")
+        rows.join(by_doc.select("doc", "seen"), "doc", "left")
+        .join(strings, "doc", "left")
+        .withColumn("cut", cut("text", "seen", "strings"))
+        .select(*[given.get(c, F.col(f"rest.`{c}`")).alias(c) for c in columns], "cut.*")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -81,6 +82,21 @@ def test_rows_of_equal_id_and_text_keep_their_text(spark):
     assert sorted((r.doc_id, len(r.kept)) for r in out) == [(1, len(text)), (1, len(text)), (2, 0)]
 
 
+def test_texts_are_shuffled_once_to_find_and_cut_passages(spark):
+    folder = tempfile.mkdtemp(prefix="/tmp/run-")
+    text = " ".join(str(n * n) for n in range(60))
+    docs(spark, [(1, text), (2, "x" + text[50:]), (None, text)]).write.parquet(f"{folder}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        out = substrings.remove_repeats(spark.read.parquet(f"{folder}/docs"))
+        assert {r.doc_id: len(r.kept) for r in out.collect()} == {1: len(text), 2: 1, None: len(text)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan parquet") == 1
+
+
 def test_cuts_leave_readable_text(spark):
     text = "é" * 40 + "".join(chr(200 + n * n % 97) for n in range(60))
     out = substrings.remove_repeats(docs(spark, [(1, text), (2, "x" + text[:70]), (3, None)]), length=65, readable=True).collect()

@@ -295,6 +295,12 @@ def test_a_large_batch_is_merged_in_one_scan(spark):
     assert "MapInArrow" in plan and "Window" not in plan  # a window would hold all rows of the busiest pair
 
 
+def test_a_large_batch_needs_no_hash_table_of_all_events(spark):
+    batch = spark.createDataFrame([(False, "u", 1, 5, "e", "click")], "impression boolean, user_id string, advertiser_id int, timestamp long, event_id string, event_type string")
+    plan = merged_changes(batch, spark.createDataFrame([], MERGED), 60)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "event_id" in line]
+
+
 def _scan(rows, size):
     """Changes of one user's rows (change, type, time, rows, kept, attributed), which arrive ``size`` at a time."""
     scan, kept, attributed, users = Scan(60), [], [], []

@@ -18,7 +18,7 @@ from adlantern.operators import attribution as A
 from adlantern.operators import reports as R
 from adlantern.schemas import EVENTS, IMPRESSIONS, REPORT_KEY
 from adlantern.streaming import jobs as J
-from adlantern.streaming.attribution_merge import MERGED, Scan, merged_changes
+from adlantern.streaming.attribution_merge import MERGED, NAMES, SUMS, Scan, merged_changes, summed
 from adlantern.streaming.attribution_state import COLUMNS, PairAttribution
 from tests.conftest import make_events, make_impressions
 from tests.test_rules import SET_C_EVENTS, SET_C_IMPRESSIONS
@@ -301,6 +301,16 @@ def test_a_large_batch_needs_no_hash_table_of_all_events(spark):
     assert not [line for line in plan.splitlines() if "Aggregate(" in line and "event_id" in line]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_equal_rows_are_summed_up_where_they_arrive_in_parts(size):
+    keys = [("event", 5, "e", 1, "u", "click", None)] * 5 + [("event", 5, None, 1, "u", "click", None)] * 2 + [("event", 5, None, None, "u", "click", None), ("event", 5, None, None, "u", None, None)]
+    schema = pa.schema(list(zip(NAMES, (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.bool_()), strict=True)) + [pa.field(n, pa.int64(), False) for n in SUMS])
+    rows = [dict(zip(schema.names, (*key, 1, n, -n, 0), strict=True)) for n, key in enumerate(keys)]
+    batches = [pa.RecordBatch.from_pylist(rows[start : start + size], schema) for start in range(0, len(rows), size)]
+    found = [tuple(r.values()) for b in summed(iter(batches)) for r in b.to_pylist()]
+    assert found == [(*keys[0], 5, 10, -10, 0), (*keys[5], 2, 11, -11, 0), (*keys[7], 1, 7, -7, 0), (*keys[8], 1, 8, -8, 0)]
+
+
 def _scan(rows, size):
     """Changes of one user's rows (change, type, time, rows, kept, attributed), which arrive ``size`` at a time."""
     scan, kept, attributed, users = Scan(60), [], [], []

@@ -295,6 +295,22 @@ def test_a_large_batch_is_merged_in_one_scan(spark):
     assert "MapInArrow" in plan and "Window" not in plan  # a window would hold all rows of the busiest pair
 
 
+def test_the_first_large_batch_reads_no_stored_changes(spark, monkeypatch):
+    work, stored = tempfile.mkdtemp(prefix="/tmp/run-"), []
+
+    def merged(batch, before, gap):
+        stored.append(before is not None)
+        return merged_changes(batch, before, gap)
+
+    monkeypatch.setattr(J, "merged_changes", merged)
+    _land(spark, [(0, 1, 7, "u")], IMPRESSIONS, f"{work}/im")
+    for hour in range(2):
+        _land(spark, [(3600 * hour, "e", 1, "u", "click")], EVENTS, f"{work}/ev")
+        _merge(spark, work)
+    assert stored == [False, True]
+    assert [tuple(r) for r in J.current_report(spark, f"{work}/out").collect()] == [(1, "click", 2, 1)]
+
+
 def test_a_large_batch_needs_no_hash_table_of_all_events(spark):
     batch = spark.createDataFrame([(False, "u", 1, 5, "e", "click")], "impression boolean, user_id string, advertiser_id int, timestamp long, event_id string, event_type string")
     plan = merged_changes(batch, spark.createDataFrame([], MERGED), 60)._jdf.queryExecution().executedPlan().toString()

@@ -4,8 +4,8 @@ Both tokenizers split a text, with a space in front, into tokens that cover its
 tokens are *linked* where their byte ranges overlap. Cutting wherever tokens of both sides end together
 gives the smallest *groups* of tokens that stand for each other.
 
-Documents travel in blocks. In a block, ``merge_asof``, keyed by document, finds for the start of each token
-the other side's token that covers it. The union of both directions is every overlap.
+Documents travel in blocks. Both sides' tokens cover the same bytes of a block, so a binary search finds for the start of
+each token the other side's token that covers it. The union of both directions is every overlap.
 
 ``count_links`` then weighs links by how many documents of the whole corpus link the same two ids. Each block
 lists an id pair once, so the most frequent pair has no more rows than there are blocks, and gets the
@@ -100,20 +100,19 @@ def tokenizers(a: str, b: str) -> Tokenizers:
     return Tokenizers(a, b)
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``a`` and ``b`` of the tokens that overlap. Both have the columns ``doc`` and ``start``, in order of ``start``."""
-    covered = pd.merge_asof(a, b.assign(b=np.arange(len(b))), on="start", by="doc")["b"].to_numpy(np.int64)
-    covering = pd.merge_asof(b, a.assign(a=np.arange(len(a)), begin=a["start"]), on="start", by="doc")
+def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of the tokens that overlap. Both are the starts, in order, of tokens that cover the same bytes."""
+    covered, covering = np.searchsorted(b, a, "right") - 1, np.searchsorted(a, b, "right") - 1
     # Tokens that start together have found each other twice.
-    later = np.flatnonzero(covering["start"] != covering["begin"])
-    return np.append(np.arange(len(a)), covering["a"].to_numpy(np.int64)[later]), np.append(covered, later)
+    later = np.flatnonzero(a[covering] != b)
+    return np.append(np.arange(len(a)), covering[later]), np.append(covered, later)
 
 
-def _tokens(ids: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, pd.DataFrame, np.ndarray]:
+def _tokens(ids: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All ids in a row, with each token's document, start and end. Starts go on from one document to the next."""
     joined = np.concatenate(ids)
     ends = np.cumsum(sizes[joined])
-    return joined, pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "start": ends - sizes[joined]}), ends
+    return joined, np.repeat(np.arange(len(ids)), [len(i) for i in ids]), ends - sizes[joined], ends
 
 
 @cache
@@ -130,7 +129,7 @@ def _closes(values: np.ndarray) -> np.ndarray:
 
 def _written(ids: np.ndarray, group: np.ndarray, side: np.ndarray, doc: np.ndarray, docs: int, vocabulary: int) -> pa.Array:
     """The groups of each document as text: ``a1,a2|b1;a3|b2,b3``."""
-    order = np.lexsort((side, group))
+    order = np.argsort(2 * group + side, kind="stable")  # merges the two sides, each of which is in order
     ids, group, side, doc = ids[order], group[order], side[order], doc[order]
     last = _closes(group)
     mark = np.where(last, ord(";"), np.where(_closes(side), ord("|"), ord(",")))
@@ -155,11 +154,10 @@ def _in_first_row(values: np.ndarray, docs: int) -> pa.Array:
 def aligned(texts: list[str | None], both: Tokenizers) -> list[pa.Array]:
     """The added columns but for ``block``, for the texts of one block."""
     docs, (a, b) = len(texts), both.encode(texts)
-    ids_a, tokens_a, ends_a = _tokens(a, both.sizes_a)
-    ids_b, tokens_b, ends_b = _tokens(b, both.sizes_b)
-    i, j = overlaps(tokens_a, tokens_b)
+    ids_a, doc_a, starts_a, ends_a = _tokens(a, both.sizes_a)
+    ids_b, doc_b, starts_b, ends_b = _tokens(b, both.sizes_b)
+    i, j = overlaps(starts_a, starts_b)
     cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    doc_a, doc_b = tokens_a["doc"].to_numpy(), tokens_b["doc"].to_numpy()
     groups = _written(
         np.concatenate([ids_a, ids_b]),
         np.searchsorted(cuts, np.concatenate([ends_a, ends_b])),

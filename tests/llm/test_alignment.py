@@ -7,11 +7,13 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from adlantern.llm import alignment
+from adlantern.llm.alignment import overlaps
 from adlantern.llm.bpe import byte_letters
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -65,3 +67,15 @@ def test_alignment_equals_the_byte_by_byte_model(spark, texts):
 def test_an_empty_table_has_no_alignment(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.count_links(alignment.align(docs, A, B).checkpoint()).collect() == []
+
+
+def test_overlaps_are_all_tokens_that_share_a_byte():
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 60):
+        a, b = (np.append(0, np.flatnonzero(rng.random(size - 1) < 0.4) + 1) for _ in range(2))
+        ends_a, ends_b = (np.append(starts[1:], size) for starts in (a, b))
+        shared = {(i, j) for i in range(len(a)) for j in range(len(b)) if a[i] < ends_b[j] and b[j] < ends_a[i]}
+        found = list(zip(*(places.tolist() for places in overlaps(a, b)), strict=True))
+        assert len(found) == len(shared) and set(found) == shared
+    none = np.array([], np.int64)
+    assert [len(places) for places in overlaps(none, none)] == [0, 0]
